@@ -65,7 +65,7 @@ def strict_iso_date(text: str | Column) -> Column:
     impossible dates (2026-02-30) and year 0000 all give NULL.
     """
     t = _col(text)
-    parsed = F.try_to_date(t, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(t, "yyyy-MM-dd")
     ok = t.rlike(ISO_DATE_PATTERN) & (F.substring(t, 1, 4) != F.lit("0000"))
     return F.when(ok, parsed)
 

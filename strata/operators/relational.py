@@ -22,7 +22,7 @@ def equi_join(left: DataFrame, right: DataFrame, key: str, how: str, columns: Se
 def unmatched_rows(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Rows of ``left`` whose key has no equal in ``right`` (NULL keys included,
     since NULL equals nothing). A left anti join: only keys cross the shuffle."""
-    return left.join(right.select(key), on=key, how="left_anti")
+    return left.join(right.select(key), on=key, how="left_anti").select(*left.columns)
 
 
 def values_never_seen_in(df: DataFrame, value_col: str, cohort: Column) -> DataFrame:
@@ -44,12 +44,12 @@ def null_safe_except(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.subtract(right)
 
 
-def grouped_stats(df: DataFrame, keys: Sequence[str], value: str, prefix: str) -> DataFrame:
+def grouped_stats(df: DataFrame, keys: Sequence[str], value: str, prefix: str, count_name: str = "rows") -> DataFrame:
     """Row count plus sum, mean, min and max of ``value`` per key (NULL keys
     form a group; statistics ignore NULL values)."""
     v = F.col(value)
     return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("staff" if prefix == "staff" else "rows"),
+        F.count(F.lit(1)).alias(count_name),
         F.sum(v).alias(f"{prefix}_sum"),
         F.avg(v).alias(f"{prefix}_mean"),
         F.min(v).alias(f"{prefix}_min"),
