@@ -24,7 +24,7 @@ FLIGHTS_SCHEMA = (
 
 # CSV dialect used for round trips: RFC 4180 quoting (quotes doubled), no
 # trimming, NULL as an unquoted empty field and the empty string as "".
-CSV_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
@@ -32,6 +32,16 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Reading: the parser hands back ``nullValue`` for an unquoted empty field and
+# "" for a quoted one. A NUL-character null token keeps the two apart, so an
+# empty field reads as NULL and "" as the empty string.
+CSV_READ_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\u0000",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _mode(overwrite: bool) -> str:
@@ -49,7 +59,7 @@ def read_csv(
 ) -> DataFrame:
     """Read headed CSV. With ``schema`` no inference pass runs; without one,
     every column is a string unless ``infer`` asks for a typing pass."""
-    reader = spark.read.options(**CSV_OPTIONS).option("header", header).option("sep", sep)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("header", header).option("sep", sep)
     reader = reader.option("multiLine", multiline).option("mode", "PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
@@ -61,7 +71,7 @@ def read_csv(
 def write_csv(df: DataFrame, path: str, header: bool = True, sep: str = ",", overwrite: bool = False) -> None:
     """Write CSV that :func:`read_csv` reads back unchanged (quotes, separators
     and line breaks inside values are quoted)."""
-    (df.write.options(**CSV_OPTIONS).option("header", header).option("sep", sep)
+    (df.write.options(**CSV_WRITE_OPTIONS).option("header", header).option("sep", sep)
      .mode(_mode(overwrite)).csv(path))
 
 
