@@ -6,7 +6,7 @@ from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.text import lower_words, remove_words, split_keep_empty
+from strata.functions.text import lower_words, split_keep_empty
 
 # Serialized layout of MLlib's vector type, used to read sparse entries back.
 _VECTOR_STRUCT = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
@@ -28,10 +28,18 @@ def word_counts(df: DataFrame, text_col: str, separator_regex: str = " ") -> Dat
 
 def tokens_and_terms(df: DataFrame, text_col: str, stop_words: list[str] | None = None) -> DataFrame:
     """Add ``words`` (lower-cased, split at each whitespace character, trailing
-    empties dropped) and ``terms`` (words without stop words)."""
+    empties dropped) and ``terms`` (words without stop words, compared
+    case-insensitively; order and repeats kept). NULL text gives NULL words
+    and terms.
+
+    Stop words are removed by ``StopWordsRemover``, whose hash-set lookup is
+    cheaper per word than scanning the list in a SQL expression."""
     stops = english_stop_words() if stop_words is None else stop_words
-    words = lower_words(F.col(text_col))
-    return df.withColumn("words", words).withColumn("terms", remove_words(F.col("words"), stops))
+    with_words = df.withColumn("words", lower_words(F.col(text_col)))
+    guarded = with_words.withColumn("__w", F.coalesce(F.col("words"), F.array().cast("array<string>")))
+    removed = StopWordsRemover(inputCol="__w", outputCol="__t", stopWords=stops, caseSensitive=False).transform(guarded)
+    terms = F.when(F.col("words").isNotNull(), F.col("__t"))
+    return removed.withColumn("terms", terms).drop("__w", "__t")
 
 
 def hashed_term_counts(

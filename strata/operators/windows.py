@@ -51,11 +51,6 @@ def count_markers_at_or_after(
         "__chunk": F.floor(F.col(time_col) / F.lit(chunk_width)),
         "__mark": marker.cast("long"),
     })
-    totals = d.groupBy("__ent", "__chunk").agg(F.sum("__mark").alias("__chunk_marks"))
-    after = Window.partitionBy("__ent").orderBy(F.col("__chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    later = totals.select(
-        "__ent", "__chunk", F.coalesce(F.sum("__chunk_marks").over(after), F.lit(0)).alias("__later")
-    )
     if tie_order is None:
         w = (Window.partitionBy("__ent", "__chunk").orderBy(F.col(time_col).desc())
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -63,6 +58,13 @@ def count_markers_at_or_after(
         w = (Window.partitionBy("__ent", "__chunk").orderBy(F.col(time_col).desc(), *tie_order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = d.withColumn("__within", F.sum("__mark").over(w))
+    # Chunk totals are pre-aggregated before their shuffle, so this branch
+    # moves one row per (entity, chunk) and task, not the rows themselves.
+    totals = d.groupBy("__ent", "__chunk").agg(F.sum("__mark").alias("__chunk_marks"))
+    after = Window.partitionBy("__ent").orderBy(F.col("__chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = totals.select(
+        "__ent", "__chunk", F.coalesce(F.sum("__chunk_marks").over(after), F.lit(0)).alias("__later")
+    )
     joined = within.join(later, on=["__ent", "__chunk"], how="inner")
     return joined.withColumn(out_col, F.col("__within") + F.col("__later")).drop(
         "__ent", "__chunk", "__mark", "__within", "__later"
@@ -100,29 +102,32 @@ def running_by_day(
 
     Adds avg_to_date (rounded half up to 2 places, from exact integer sums),
     sum_to_date, max_to_date, items_to_date (non-NULL values) and
-    max_of_last2. Day totals are aggregated first, so the per-entity window
-    runs over distinct days; only the (entity, day) window, used for the
-    previous row inside a day, sees individual rows.
+    max_of_last2. Day totals are a grouped aggregate per (entity, day); the
+    per-entity running window then runs over distinct days only, so no task
+    ever holds all of a hot entity's rows.
     """
     v = F.col(value_col)
-    daily = df.groupBy(entity, day_col).agg(
+    in_day = Window.partitionBy(entity, day_col).orderBy(id_col)
+    rows = df.select(
+        *df.columns,
+        F.row_number().over(in_day).alias("__pos"),
+        F.lag(v).over(in_day).alias("__prev_in_day"),
+    )
+    # Day totals by grouped aggregation: combined map-side, so this branch
+    # shuffles one row per (entity, day) and task.
+    days = df.groupBy(entity, day_col).agg(
         F.sum(v).alias("__s"), F.count(v).alias("__n"), F.max(v).alias("__m"),
         F.max_by(v, F.col(id_col)).alias("__last"),
     )
     upto = Window.partitionBy(entity).orderBy(day_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_day = Window.partitionBy(entity).orderBy(day_col)
-    cum = daily.select(
+    cum = days.select(
         entity, day_col,
         F.sum("__s").over(upto).alias("sum_to_date"),
         F.sum("__n").over(upto).alias("items_to_date"),
         F.max("__m").over(upto).alias("max_to_date"),
         F.lag("__last").over(prev_day).alias("__prev_day_last"),
     )
-    in_day = Window.partitionBy(entity, day_col).orderBy(id_col)
-    rows = df.withColumns({
-        "__pos": F.row_number().over(in_day),
-        "__prev_in_day": F.lag(v).over(in_day),
-    })
     out = rows.join(cum, on=[entity, day_col], how="inner")
     prev = F.when(F.col("__pos") == 1, F.col("__prev_day_last")).otherwise(F.col("__prev_in_day"))
     return out.select(
@@ -140,17 +145,17 @@ def day_gaps(df: DataFrame, entity: str, day_col: str, id_col: str) -> DataFrame
     Gaps across days come from a lag/lead over the entity's distinct days;
     only the position inside a day needs the (entity, day) window.
     """
+    in_day = Window.partitionBy(entity, day_col)
+    rows = df.withColumns({
+        "__first": F.col(id_col) == F.min(id_col).over(in_day),
+        "__last": F.col(id_col) == F.max(id_col).over(in_day),
+    })
     days = df.select(entity, day_col).distinct()
     w = Window.partitionBy(entity).orderBy(day_col)
     nbrs = days.select(
         entity, day_col,
         F.lag(day_col).over(w).alias("__prev_day"), F.lead(day_col).over(w).alias("__next_day"),
     )
-    in_day = Window.partitionBy(entity, day_col)
-    rows = df.withColumns({
-        "__first": F.col(id_col) == F.min(id_col).over(in_day),
-        "__last": F.col(id_col) == F.max(id_col).over(in_day),
-    })
     out = rows.join(nbrs, on=[entity, day_col], how="inner")
     return out.select(
         *df.columns,

@@ -71,10 +71,12 @@ def purchase_date_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_purchase_dates(read_purchases(spark, tables_dir), f"{root}/typed", f"{root}/quarantine")
 
 
-def valid_distinct_purchases(df: DataFrame) -> DataFrame:
-    """Valid-dated purchases, each purchase once (repeats share purchase_id)."""
+def valid_distinct_purchases(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid-dated purchases, each purchase once. Repeats are exact copies,
+    so a hash-based ``distinct`` over the needed columns removes them with
+    map-side de-duplication."""
     valid, _ = split_by_date_validity(df)
-    return valid.dropDuplicates(["purchase_id"])
+    return valid.select(*(columns or TYPED_COLUMNS)).distinct()
 
 
 def append_by_position(table: DataFrame, batch: DataFrame, date_columns: tuple[str, ...] = ()) -> DataFrame:
@@ -139,26 +141,20 @@ FROM v
 def customer_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running mean, sum, maximum and count of each customer's prices to date,
     and the larger price of each purchase and the one before it."""
-    v = valid_distinct_purchases(read_purchases(spark, tables_dir)).select(
-        "purchase_id", "customer", "purchase_date", "price"
-    )
+    v = valid_distinct_purchases(read_purchases(spark, tables_dir), ["purchase_id", "customer", "purchase_date", "price"])
     return running_by_day(v, "customer", "purchase_date", "price", "purchase_id")
 
 
 def purchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days since each customer's previous purchase and until the next one."""
-    v = valid_distinct_purchases(read_purchases(spark, tables_dir)).select(
-        "purchase_id", "customer", "purchase_date"
-    )
+    v = valid_distinct_purchases(read_purchases(spark, tables_dir), ["purchase_id", "customer", "purchase_date"])
     return day_gaps(v, "customer", "purchase_date", "purchase_id")
 
 
 def moving_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean price over the past 30 days and price spread from 30 days before
     to 15 days after each purchase, per customer."""
-    v = valid_distinct_purchases(read_purchases(spark, tables_dir)).select(
-        "purchase_id", "customer", "purchase_date", "price"
-    )
+    v = valid_distinct_purchases(read_purchases(spark, tables_dir), ["purchase_id", "customer", "purchase_date", "price"])
     return moving_day_stats(v, "customer", "purchase_date", "price")
 
 
@@ -193,7 +189,7 @@ GROUP BY d.customer, d.price, p.all_prices
 
 def product_revenues(df: DataFrame) -> DataFrame:
     """Revenue (sum of non-NULL prices, each purchase once) per product."""
-    once = df.dropDuplicates(["purchase_id"])
+    once = df.select("purchase_id", "category", "product", "price").distinct()
     return once.groupBy("category", "product").agg(F.sum("price").alias("revenue"))
 
 
@@ -221,7 +217,8 @@ def customer_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     price and all distinct prices the customer paid. Sets are built by
     grouped aggregation with map-side de-duplication, and their size is
     bounded by distinct products or prices, not by purchases."""
-    d = read_purchases(spark, tables_dir).where(F.col("price").isNotNull()).dropDuplicates(["purchase_id"])
+    d = (read_purchases(spark, tables_dir).where(F.col("price").isNotNull())
+         .select("purchase_id", "customer", "product", "price").distinct())
     per_price = d.groupBy("customer", "price").agg(F.sort_array(F.collect_set("product")).alias("products"))
     prices = d.groupBy("customer").agg(F.sort_array(F.collect_set("price")).alias("all_prices"))
     return per_price.join(prices, on="customer", how="inner").select("customer", "price", "products", "all_prices")
