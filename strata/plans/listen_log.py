@@ -27,6 +27,7 @@ from strata.operators.relational import top_k, values_never_seen_in
 from strata.operators.windows import count_markers_at_or_after, mean_count_per_period
 from strata.session import fresh_dir, load_table
 from strata.sources.files import collect_capped
+from strata.sources.memory import table_from_rows
 
 log = logging.getLogger(__name__)
 
@@ -392,7 +393,7 @@ def page_category_counts(df: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def page_category_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lookup = spark.createDataFrame(PAGE_CATEGORIES, "page STRING, category STRING")
+    lookup = table_from_rows(spark, PAGE_CATEGORIES, "page STRING, category STRING")
     return page_category_counts(read_log(spark, tables_dir), lookup)
 
 
