@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +26,19 @@ from strata.plans.listen_log import LISTEN_LOG_SCHEMA, PLAY
 
 DAY_MS = 86_400_000
 EVENT_KEY = ["sessionId", "itemInSession", "ts"]
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the
+    shared folder) unless the session already chose a provider, so large
+    de-duplication state does not have to fit in executor memory. A query
+    restarted from a checkpoint keeps the provider it started with."""
+    current = spark.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE)
+    if current == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
 
 
 def arrivals(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -66,15 +79,18 @@ def upsert_sink(result: DataFrame, sink: str, checkpoint: str, available_now: bo
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
+    use_rocksdb_state(result.sparkSession)
     writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _run(writer, available_now)
 
 
 def read_upsert_sink(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of an upsert sink: the newest row for each key."""
+    """The current table of an upsert sink: the newest row for each key,
+    chosen with ``max_by`` so rows are reduced map-side without a sort."""
     rows = spark.read.parquet(sink)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("__n", F.row_number().over(newest)).where(F.col("__n") == 1).drop("__n", "batch_id")
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("__v")
+    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
 # --------------------------------------------------------------------------
@@ -99,7 +115,8 @@ def hourly_play_counts(stream: DataFrame, allowance_ms: int = 4 * DAY_MS) -> Dat
 def artist_play_counts(stream: DataFrame) -> DataFrame:
     """Running plays per artist, each event (sessionId, itemInSession, ts)
     counted once however often it is re-sent. Exact de-duplication keeps one
-    key per event in state; use a RocksDB state store at scale."""
+    key per event in state, which is why the upsert sink runs stateful
+    queries on the RocksDB state store."""
     plays = stream.where((F.col("page") == PLAY) & F.col("artist").isNotNull())
     once = plays.dropDuplicates(EVENT_KEY)
     return once.groupBy("artist").agg(F.count(F.lit(1)).alias("plays"))
