@@ -1,20 +1,27 @@
 """Incremental upsert of arriving log batches into a curated event table.
 
 The curated table holds one row per event, identified by (sessionId,
-itemInSession). Each batch is merged by keeping, per event, the row with the
-greatest (receivedTs, ts, page); that rule is associative and idempotent, so
-reapplying a batch changes nothing and batches may be retried freely.
-
-Storage is plain Parquet in versions: batch k writes version k next to the
-previous ones, and only then records a commit entry naming the batch and its
-version. Readers and restarts use the newest committed version, so a batch
-that failed half-way leaves nothing visible and is simply redone. Rows with
-no event identity go to a per-batch quarantine folder.
+itemInSession). Rows compete by (receivedTs, ts, page), then by their other
+columns; keeping the greatest is associative and idempotent, so batches can
+be merged in any grouping and reapplying one changes nothing.
+
+The table is merge-on-read, in plain Parquet:
+
+* applying a batch writes only that batch's winners as a delta folder, then
+  records a commit entry; its cost grows with the batch, not the table;
+* the current table is the winners over the latest base plus the deltas
+  committed after it (one grouped aggregate, reduced map-side);
+* compaction writes those winners as a new base, again committed last.
+
+A batch or compaction that fails before its commit entry leaves nothing
+visible; rerunning it overwrites its own folder. Rows with no event identity
+go to a per-batch quarantine folder.
 """
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +33,19 @@ log = logging.getLogger(__name__)
 
 EVENT_ID = ["sessionId", "itemInSession"]
 PRECEDENCE = ["receivedTs", "ts", "page"]
+COMMIT_SCHEMA = "seq long, kind string, batch long, path string"
+DAY_MS = 86_400_000
+
+
+@dataclass
+class TableState:
+    """Committed state: sequence number, base folder, deltas after it and the
+    batches already applied."""
+
+    seq: int = 0
+    base: str | None = None
+    deltas: list[str] = field(default_factory=list)
+    applied: set[int] = field(default_factory=set)
 
 
 def winners(rows: DataFrame, key: list[str] = EVENT_ID, precedence: list[str] = PRECEDENCE) -> DataFrame:
@@ -35,33 +55,36 @@ def winners(rows: DataFrame, key: list[str] = EVENT_ID, precedence: list[str] =
 
     ``max_by`` over a struct is a partial aggregate, so re-sent copies of an
     event are reduced map-side before the shuffle."""
-    cols = [c for c in rows.columns]
+    cols = list(rows.columns)
     order = list(precedence) + [c for c in cols if c not in precedence and c not in key]
     best = F.max_by(F.struct(*cols), F.struct(*order))
     return rows.groupBy(*key).agg(best.alias("__w")).select("__w.*").select(*cols)
 
 
-def _committed(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.json(f"{root}/_commits")
-    except AnalysisException:
-        return None
+def missing_id() -> F.Column:
+    return F.col("sessionId").isNull() | F.col("itemInSession").isNull()
 
 
-def current_version(spark: SparkSession, root: str) -> tuple[int, str | None, set[int]]:
-    """(newest version number, its folder, batches already applied)."""
-    commits = _committed(spark, root)
-    if commits is None or "version" not in commits.columns:
-        return 0, None, set()
-    rows = commits.select("batch", "version", "path").collect()  # one small row per applied batch
-    if not rows:
-        return 0, None, set()
-    newest = max(rows, key=lambda r: r["version"])
-    return newest["version"], newest["path"], {r["batch"] for r in rows}
+def read_state(spark: SparkSession, root: str) -> TableState:
+    """The committed state of the table at ``root`` (one small row per commit)."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits").collect()
+    except AnalysisException:
+        return TableState()
+    state = TableState()
+    for c in sorted(commits, key=lambda r: r["seq"]):
+        state.seq = c["seq"]
+        if c["kind"] == "base":
+            state.base, state.deltas = c["path"], []
+        else:
+            state.deltas.append(c["path"])
+            state.applied.add(c["batch"])
+    return state
 
 
-def missing_id() -> F.Column:
-    return F.col("sessionId").isNull() | F.col("itemInSession").isNull()
+def _commit(spark: SparkSession, root: str, seq: int, kind: str, batch: int | None, path: str) -> None:
+    entry = spark.createDataFrame([(seq, kind, batch, path)], COMMIT_SCHEMA)
+    entry.coalesce(1).write.mode("overwrite").json(f"{root}/_commits/seq={seq}")
 
 
 def quarantine_rows(batches: DataFrame, root: str, batch_col: str = "batch") -> None:
@@ -72,20 +95,39 @@ def quarantine_rows(batches: DataFrame, root: str, batch_col: str = "batch") ->
 
 
 def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
-                state: tuple[int, str | None, set[int]] | None = None) -> tuple[int, str | None, set[int]]:
-    """Merge one batch into the curated table at ``root`` and return the new
-    (version, folder, applied batches); an applied batch changes nothing."""
-    version, path, applied = state if state is not None else current_version(spark, root)
-    if batch_id in applied:
-        return version, path, applied
-    incoming = batch.where(~missing_id())
-    merged_input = incoming if path is None else spark.read.parquet(path).unionByName(incoming)
-    new_path = f"{root}/versions/v={version + 1}-b={batch_id}"
-    winners(merged_input).write.mode("overwrite").parquet(new_path)
-    entry = spark.createDataFrame([(batch_id, version + 1, new_path)], "batch long, version long, path string")
-    entry.coalesce(1).write.mode("overwrite").json(f"{root}/_commits/batch={batch_id}")
-    log.info("applied batch %s as version %s", batch_id, version + 1)
-    return version + 1, new_path, applied | {batch_id}
+                state: TableState | None = None) -> TableState:
+    """Add one batch to the table as a delta of its own winners; a batch
+    already applied changes nothing."""
+    state = state if state is not None else read_state(spark, root)
+    if batch_id in state.applied:
+        return state
+    path = f"{root}/deltas/batch={batch_id}"
+    winners(batch.where(~missing_id())).write.mode("overwrite").parquet(path)
+    seq = state.seq + 1
+    _commit(spark, root, seq, "delta", batch_id, path)
+    log.info("applied batch %s as commit %s", batch_id, seq)
+    return TableState(seq, state.base, state.deltas + [path], state.applied | {batch_id})
+
+
+def current_table(spark: SparkSession, state: TableState) -> DataFrame | None:
+    """Winners over the base and the deltas committed after it."""
+    parts = ([state.base] if state.base else []) + state.deltas
+    if not parts:
+        return None
+    if not state.deltas:
+        return spark.read.parquet(state.base)
+    return winners(spark.read.parquet(*parts))
+
+
+def compact_table(spark: SparkSession, root: str, state: TableState) -> TableState:
+    """Fold the deltas into a new base folder and commit it."""
+    if not state.deltas:
+        return state
+    seq = state.seq + 1
+    path = f"{root}/base/seq={seq}"
+    current_table(spark, state).write.mode("overwrite").parquet(path)
+    _commit(spark, root, seq, "base", None, path)
+    return TableState(seq, path, [], state.applied)
 
 
 def arrival_batches(log_df: DataFrame) -> list[int]:
@@ -95,17 +137,23 @@ def arrival_batches(log_df: DataFrame) -> list[int]:
     return [r["d"] for r in days if r["d"] is not None]
 
 
-def merge_daily_batches(spark: SparkSession, log_df: DataFrame, root: str) -> DataFrame:
-    """Apply the log's arrival days in order and return the curated table.
+def merge_daily_batches(spark: SparkSession, log_df: DataFrame, root: str, compact_every: int = 16) -> DataFrame:
+    """Apply the log's arrival days in order, compacting every
+    ``compact_every`` deltas, and return the curated table.
 
     The commit log is read once; a rerun skips the days already applied."""
     day = day_number_from_millis("receivedTs")
     quarantine_rows(log_df.withColumn("batch", day), root)
-    state = current_version(spark, root)
+    state = read_state(spark, root)
     for d in arrival_batches(log_df):
-        state = apply_batch(spark, root, log_df.where(day == F.lit(d)), d, state)
-    path = state[1]
-    return spark.read.parquet(path) if path else log_df.limit(0)
+        # a plain range on receivedTs reaches the Parquet scan, so row groups
+        # of other days are skipped when the log is stored in arrival order
+        in_day = (F.col("receivedTs") >= F.lit(d * DAY_MS)) & (F.col("receivedTs") < F.lit((d + 1) * DAY_MS))
+        state = apply_batch(spark, root, log_df.where(in_day), d, state)
+        if len(state.deltas) >= compact_every:
+            state = compact_table(spark, root, state)
+    table = current_table(spark, state)
+    return table if table is not None else log_df.limit(0)
 
 
 def listen_log_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

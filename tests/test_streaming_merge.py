@@ -103,15 +103,16 @@ def test_merge_keeps_latest_row_and_is_rerunnable(spark, work):
     rows = BATCH_1 + BATCH_2 + BATCH_3 + [row(T0, 1, 0, page="Thumbs Up", received=T0 + DAY)]
     log = spark.createDataFrame(rows, LISTEN_LOG_SCHEMA)
     root = f"{work}/curated"
-    out = M.merge_daily_batches(spark, log, root)
+    out = M.merge_daily_batches(spark, log, root, compact_every=2)
     expected = _brute_force_merge(rows)
     assert sorted(tuple(r) for r in out.collect()) == expected
-    version, _, applied = M.current_version(spark, root)
-    again = M.merge_daily_batches(spark, log, root)
-    assert M.current_version(spark, root)[0] == version
+    state = M.read_state(spark, root)
+    assert state.base is not None  # compaction ran at least once
+    again = M.merge_daily_batches(spark, log, root, compact_every=2)
+    assert M.read_state(spark, root).seq == state.seq
     assert sorted(tuple(r) for r in again.collect()) == expected
     assert spark.read.parquet(f"{root}/quarantine").count() == 1
-    assert len(applied) == len({r[18] // DAY for r in rows})
+    assert len(state.applied) == len({r[18] // DAY for r in rows})
 
 
 def test_merge_resumes_after_an_unfinished_batch(spark, work):
@@ -120,7 +121,7 @@ def test_merge_resumes_after_an_unfinished_batch(spark, work):
     days = M.arrival_batches(log)
     day = F.floor(F.col("receivedTs") / F.lit(DAY))
     M.apply_batch(spark, root, log.where(day == days[0]), days[0])
-    # a later batch wrote its version but failed before recording the commit
-    spark.createDataFrame(BATCH_3, LISTEN_LOG_SCHEMA).write.parquet(f"{root}/versions/v=2-b={days[1]}")
+    # a later batch wrote its delta but failed before recording the commit
+    spark.createDataFrame(BATCH_3, LISTEN_LOG_SCHEMA).write.parquet(f"{root}/deltas/batch={days[1]}")
     out = M.merge_daily_batches(spark, log, root)
     assert sorted(tuple(r) for r in out.collect()) == _brute_force_merge(BATCH_1 + BATCH_2 + BATCH_3)
