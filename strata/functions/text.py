@@ -51,15 +51,6 @@ def lower_words(text: str | Column) -> Column:
     return drop_trailing_empty(pieces)
 
 
-def remove_words(words: Column, stop_words: list[str]) -> Column:
-    """Words not in ``stop_words`` (compared lower-case), order and repeats kept.
-
-    Empty words are never stop words. NULL arrays stay NULL.
-    """
-    stops = F.array(*[F.lit(w.lower()) for w in stop_words if w])
-    return F.filter(words, lambda w: ~F.array_contains(stops, F.lower(w)))
-
-
 def first_title(name: str | Column) -> Column:
     """First run of ASCII letters immediately followed by a full stop, without
     the stop; the empty string when there is none; NULL stays NULL."""

@@ -23,7 +23,7 @@ from strata.functions.time import (
     date_from_millis, hour_from_millis, register_hour_function, HOUR_FUNCTION_NAME,
 )
 from strata.operators.profiling import column_profile
-from strata.operators.relational import top_k, values_never_seen_in
+from strata.operators.relational import pivot_count, top_k, values_never_seen_in
 from strata.operators.windows import count_markers_at_or_after, mean_count_per_period
 from strata.session import fresh_dir, load_table
 from strata.sources.files import collect_capped
@@ -407,9 +407,7 @@ FROM listen_log GROUP BY page
 
 def level_page_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event counts per page with one column per subscription level."""
-    df = read_log(spark, tables_dir)
-    out = df.groupBy("page").pivot("level", ["free", "paid"]).count()
-    return out.select("page", F.col("free").cast("long"), F.col("paid").cast("long"))
+    return pivot_count(read_log(spark, tables_dir), "page", "level", ["free", "paid"], ["free", "paid"])
 
 
 # --------------------------------------------------------------------------

@@ -44,3 +44,12 @@ def test_python_functions_as_vectorized_udfs(spark):
     register_for_sql(spark, "shout", lambda s: s.upper() + "!")
     df.createOrReplaceTempView("udf_rows")
     assert sorted(r[0] for r in spark.sql("SELECT shout(s) FROM udf_rows WHERE s <> ''").collect()) == ["ABC!"]
+
+
+def test_set_difference_treats_null_as_a_value(spark):
+    from strata.operators.relational import null_safe_except
+    a = spark.createDataFrame([("x",), (None,), ("y",), ("y",)], "p STRING")
+    b = spark.createDataFrame([("y",), ("z",)], "p STRING")
+    assert sorted((r["p"] or "") for r in null_safe_except(a, b).collect()) == ["", "x"]
+    c = spark.createDataFrame([(None,)], "p STRING")
+    assert [r["p"] for r in null_safe_except(a, c).collect() if r["p"] is None] == []
