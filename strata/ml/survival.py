@@ -70,26 +70,32 @@ def survival_predictions(spark: SparkSession, tables_dir: str, name: str) -> Dat
 
 
 def survival_logistic_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out survival probabilities and predictions of logistic regression."""
     return survival_predictions(spark, tables_dir, "logistic_regression")
 
 
 def survival_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out survival predictions of a depth-5 Gini tree (leaf survivor share)."""
     return survival_predictions(spark, tables_dir, "decision_tree")
 
 
 def survival_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out survival predictions of a seeded 20-tree random forest."""
     return survival_predictions(spark, tables_dir, "random_forest")
 
 
 def survival_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out survival predictions of 20 rounds of gradient-boosted trees."""
     return survival_predictions(spark, tables_dir, "boosted_trees")
 
 
 def survival_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out survival posteriors of multinomial naive Bayes (smoothing 1)."""
     return survival_predictions(spark, tables_dir, "naive_bayes")
 
 
 def survival_linear_svm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out margins and predictions of a linear SVM trained on hinge loss."""
     return survival_predictions(spark, tables_dir, "linear_svm")
 
 

@@ -167,6 +167,7 @@ def enrich_delays(df: DataFrame) -> DataFrame:
 
 
 def flights_delay_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights with delay share, delay band and guarded log of delay."""
     return enrich_delays(read_flights(spark, tables_dir))
 
 

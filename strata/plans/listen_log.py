@@ -108,6 +108,7 @@ def write_valid_events(df: DataFrame, target: str) -> tuple[DataFrame, int, int]
 
 
 def valid_listen_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log without unknown users or sessions, written as a cleaned table and read back."""
     table, _, _ = write_valid_events(read_log(spark, tables_dir), fresh_dir(spark, "valid_listen_events"))
     return table
 
@@ -138,6 +139,7 @@ def plays_per_hour(df: DataFrame) -> DataFrame:
 
 
 def hourly_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Song plays per UTC hour of day, hours without plays omitted."""
     return plays_per_hour(read_log(spark, tables_dir))
 
 
@@ -318,19 +320,23 @@ def mean_plays_between_markers(
 
 
 def mean_songs_between_home(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean songs played per (user, period between home visits); equal times share a period."""
     return mean_plays_between_markers(read_log(spark, tables_dir))
 
 
 def mean_songs_between_home_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship mean counted event by event, so home visits with equal times split periods."""
     return mean_plays_between_markers(read_log(spark, tables_dir), by_row=True)
 
 
 def mean_songs_between_home_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship question as SQL text over a registered view."""
     register_view(read_log(spark, tables_dir))
     return spark.sql(MEAN_SONGS_BETWEEN_HOME_SQL)
 
 
 def mean_songs_between_home_rows_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event-by-event flagship question as SQL text over a registered view."""
     register_view(read_log(spark, tables_dir))
     return spark.sql(MEAN_SONGS_BETWEEN_HOME_ROWS_SQL)
 
@@ -393,6 +399,7 @@ def page_category_counts(df: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def page_category_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and known users per page category, from a hand-made lookup joined to the whole log."""
     lookup = table_from_rows(spark, PAGE_CATEGORIES, "page STRING, category STRING")
     return page_category_counts(read_log(spark, tables_dir), lookup)
 

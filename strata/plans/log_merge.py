@@ -157,6 +157,7 @@ def merge_daily_batches(spark: SparkSession, log_df: DataFrame, root: str, compa
 
 
 def listen_log_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily arrival batches of the log upserted into a fresh curated table, one row per event."""
     from strata.plans.listen_log import read_log
     from strata.session import fresh_dir
 

@@ -94,6 +94,7 @@ def with_initial(df: DataFrame) -> DataFrame:
 
 
 def passenger_title_recode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each passenger's title from the name, rare titles folded into four groups."""
     return with_initial(read_passengers(spark, tables_dir)).select("PassengerId", "Initial")
 
 
@@ -103,6 +104,7 @@ def with_imputed_age(df: DataFrame) -> DataFrame:
 
 
 def age_impute_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing ages filled with the rounded mean age of the same recoded title."""
     df = with_initial(read_passengers(spark, tables_dir))
     return with_imputed_age(df).select("PassengerId", "Initial", "Age")
 
@@ -185,6 +187,7 @@ def write_features(df: DataFrame, target: str) -> DataFrame:
 
 
 def passenger_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The survival feature table, persisted for the model jobs and read back."""
     return write_features(read_passengers(spark, tables_dir), fresh_dir(spark, "passenger_features"))
 
 

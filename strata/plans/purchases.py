@@ -67,6 +67,7 @@ def validate_purchase_dates(df: DataFrame, typed_target: str, quarantine_target:
 
 
 def purchase_date_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases with a real ISO date, typed; the rest go to a quarantine table."""
     root = fresh_dir(spark, "purchase_date_validation")
     return validate_purchase_dates(read_purchases(spark, tables_dir), f"{root}/typed", f"{root}/quarantine")
 

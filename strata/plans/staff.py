@@ -128,18 +128,22 @@ def staff_with_departments(spark: SparkSession, tables_dir: str, how: str) -> Da
 
 
 def staff_department_inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees paired with their department, matches only."""
     return staff_with_departments(spark, tables_dir, "inner")
 
 
 def staff_department_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every employee, with department name and region where one matches."""
     return staff_with_departments(spark, tables_dir, "left")
 
 
 def staff_department_right_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every department with its employees, departments without staff included."""
     return staff_with_departments(spark, tables_dir, "right")
 
 
 def staff_department_full_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All employees and all departments, matched where dept_id agrees."""
     return staff_with_departments(spark, tables_dir, "full")
 
 
