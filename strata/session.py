@@ -59,6 +59,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder: the rows are computed once,
+    written reliably and read back with the lineage cut. The context is
+    pointed at ``spark.checkpoint.dir`` when only the session names it."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared folder, unique per call."""
     return f"{shared_dir(spark)}/strata/{name}-{uuid.uuid4().hex}"
