@@ -88,6 +88,22 @@ def attach_index(df: DataFrame, column: str, index: DataFrame, out_col: str) ->
     return joined.drop("__v")
 
 
+def attach_group_values(
+    df: DataFrame, keys: Sequence[str], value: str, out_col: str, distinct: bool = True
+) -> DataFrame:
+    """Add ``out_col``: the sorted values of ``value`` over all rows sharing
+    ``keys`` (distinct values by default, every value otherwise).
+
+    Built as a grouped aggregate joined back on the full key list, not as a
+    window: collection combines map-side (de-duplicating early for sets) and
+    each group's array is built once instead of per row. The array grows with
+    the group, so use it where groups are bounded (distinct prices, products).
+    """
+    collect = F.collect_set(value) if distinct else F.collect_list(value)
+    groups = df.groupBy(*keys).agg(F.sort_array(collect).alias(out_col))
+    return df.join(groups, on=list(keys), how="inner").select(*df.columns, out_col)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, position_col: str | None = None) -> DataFrame:
     """First ``k`` rows under a total ``order``; planned as a per-partition
     top-k followed by a merge of at most k rows per partition."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.time import strict_iso_date
-from strata.operators.relational import rank_columns
+from strata.operators.relational import attach_group_values, rank_columns
 from strata.operators.windows import day_gaps, moving_day_stats, running_by_day
 from strata.session import fresh_dir, load_table
 
@@ -221,5 +221,4 @@ def customer_product_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = (read_purchases(spark, tables_dir).where(F.col("price").isNotNull())
          .select("purchase_id", "customer", "product", "price").distinct())
     per_price = d.groupBy("customer", "price").agg(F.sort_array(F.collect_set("product")).alias("products"))
-    prices = d.groupBy("customer").agg(F.sort_array(F.collect_set("price")).alias("all_prices"))
-    return per_price.join(prices, on="customer", how="inner").select("customer", "price", "products", "all_prices")
+    return attach_group_values(per_price, ["customer"], "price", "all_prices")

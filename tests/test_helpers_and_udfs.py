@@ -53,3 +53,16 @@ def test_set_difference_treats_null_as_a_value(spark):
     assert sorted((r["p"] or "") for r in null_safe_except(a, b).collect()) == ["", "x"]
     c = spark.createDataFrame([(None,)], "p STRING")
     assert [r["p"] for r in null_safe_except(a, c).collect() if r["p"] is None] == []
+
+
+def test_group_values_use_the_full_key_list(spark):
+    from strata.operators.relational import attach_group_values
+    # two customers share a price; values must not leak between them
+    rows = [("a", 10, "p1"), ("a", 10, "p2"), ("b", 10, "p3"), ("a", 5, "p1"), ("a", 5, "p1")]
+    df = spark.createDataFrame(rows, "customer STRING, price INT, product STRING")
+    sets = attach_group_values(df, ["customer", "price"], "product", "products")
+    got = {(r["customer"], r["price"]): r["products"] for r in sets.collect()}
+    assert got == {("a", 10): ["p1", "p2"], ("b", 10): ["p3"], ("a", 5): ["p1"]}
+    lists = attach_group_values(df, ["customer"], "price", "prices", distinct=False)
+    assert {r["customer"]: r["prices"] for r in lists.collect()} == {"a": [5, 5, 10, 10], "b": [10]}
+    assert sets.count() == df.count()
