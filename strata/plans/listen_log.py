@@ -420,7 +420,7 @@ def level_page_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Approximate statistics
 
-def approx_daily_listeners(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_daily_listeners(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
     """Distinct listening users per UTC day estimated with HyperLogLog++
     (relative standard deviation ``rsd``); sketches merge map-side, so a busy
     day or user costs no more than a quiet one."""
