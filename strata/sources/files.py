@@ -144,8 +144,11 @@ def ingest_json_lines(
     so the raw line stays at hand for the quarantine; a line that does not
     parse as a JSON object (including blank lines) goes to ``quarantine`` as
     text. Field names match exactly; missing fields are NULL and unknown ones
-    ignored.
+    ignored. The parsed lines are checkpointed into the shared folder, so each
+    line is parsed once although it feeds two outputs.
     """
+    from strata.session import checkpointed
+
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     probe = StructType(schema.fields + StructType.fromDDL("__corrupt STRING").fields)
@@ -154,10 +157,10 @@ def ingest_json_lines(
         "value",
         F.from_json("value", probe, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__corrupt"}).alias("r"),
     )
-    bad = F.col("r").isNull() | F.col("r.__corrupt").isNotNull()
-    good = parsed.where(~bad).select(*[F.col(f"r.`{f.name}`").alias(f.name) for f in schema.fields])
+    parsed = checkpointed(parsed.withColumn("__bad", F.col("r").isNull() | F.col("r.__corrupt").isNotNull()))
+    good = parsed.where(~F.col("__bad")).select(*[F.col(f"r.`{f.name}`").alias(f.name) for f in schema.fields])
     good.write.mode(_mode(overwrite)).parquet(target)
-    parsed.where(bad).select("value").write.mode(_mode(overwrite)).text(quarantine)
+    parsed.where(F.col("__bad")).select("value").write.mode(_mode(overwrite)).text(quarantine)
     table = spark.read.parquet(target)
     n_ok, n_bad = table.count(), spark.read.option("lineSep", "\n").text(quarantine).count()
     log.info("ingested %s rows into %s, quarantined %s lines", n_ok, target, n_bad)
