@@ -66,3 +66,22 @@ def test_group_values_use_the_full_key_list(spark):
     lists = attach_group_values(df, ["customer"], "price", "prices", distinct=False)
     assert {r["customer"]: r["prices"] for r in lists.collect()} == {"a": [5, 5, 10, 10], "b": [10]}
     assert sets.count() == df.count()
+
+
+def test_time_helpers_are_utc_and_exact(spark):
+    from strata.functions.time import (
+        date_from_millis, days_between, epoch_seconds_of_date, hour_from_millis, timestamp_from_millis,
+    )
+    # 2026-03-01 23:59:59.999 UTC, one millisecond before midnight, and a moment before 1970
+    ms = [1_772_409_599_999, 1_772_409_600_000, -1]
+    df = spark.createDataFrame([(m,) for m in ms], "ms BIGINT")
+    rows = df.select(
+        hour_from_millis("ms").alias("h"), date_from_millis("ms").cast("string").alias("d"),
+        epoch_seconds_of_date(date_from_millis("ms")).alias("s"), timestamp_from_millis("ms").alias("t"),
+    ).collect()
+    assert [r["h"] for r in rows] == [23, 0, 23]
+    assert [r["d"] for r in rows] == ["2026-03-01", "2026-03-02", "1969-12-31"]
+    assert [r["s"] for r in rows] == [1_772_323_200, 1_772_409_600, -86_400]
+    gaps = spark.createDataFrame([("2026-03-01", "2026-02-27")], "a STRING, b STRING").select(
+        days_between(F.to_date("a"), F.to_date("b")).alias("n"), days_between(F.to_date("b"), F.to_date("a")).alias("m"))
+    assert tuple(gaps.first()) == (2, -2)
