@@ -106,6 +106,12 @@ def test_duration_tuning_picks_smallest_rmse(spark, sf01):
     assert len(rows) == 12 and sum(r["best"] for r in rows) == 1
     best = min(rows, key=lambda r: r["mean_rmse"])
     assert best["best"] and len({r["test_rmse"] for r in rows}) == 1
+    from strata.ml.evaluation import rmse_evaluator
+    model_rows = MF.duration_rows(MF.read_flights(spark, sf01))
+    in_sample = rmse_evaluator().evaluate(MF.fit_duration_pipeline(model_rows).transform(model_rows))
+    weakest = next(r for r in rows if r["reg_param"] == 0.01 and r["elastic_net_param"] == 0.0)
+    assert abs(weakest["mean_rmse"] - in_sample) <= 0.05 * in_sample
+    assert rows[0]["test_rmse"] <= 1.15 * in_sample
 
 
 def test_delay_models(spark, sf01):
