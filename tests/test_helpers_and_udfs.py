@@ -85,3 +85,13 @@ def test_time_helpers_are_utc_and_exact(spark):
     gaps = spark.createDataFrame([("2026-03-01", "2026-02-27")], "a STRING, b STRING").select(
         days_between(F.to_date("a"), F.to_date("b")).alias("n"), days_between(F.to_date("b"), F.to_date("a")).alias("m"))
     assert tuple(gaps.first()) == (2, -2)
+
+
+def test_fill_and_drop_follow_type_and_threshold_rules(spark):
+    from strata.operators.cleaning import drop_missing
+    df = spark.createDataFrame([(None, None, None), (1, None, "x"), (None, None, None)], "a INT, b STRING, c STRING")
+    filled = fill_missing(df, "z", subset=["a", "b"]).collect()
+    assert all(r["a"] is None or r["a"] == 1 for r in filled) and all(r["b"] == "z" for r in filled)
+    # thresh decides alone: how="all" would keep the second row either way, thresh=3 drops every row
+    assert drop_missing(df, how="all", thresh=3).count() == 0
+    assert drop_missing(df, how="any", thresh=2).count() == 1
