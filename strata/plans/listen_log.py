@@ -370,6 +370,37 @@ def downgrade_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+USER_PHASE_TIMELINE_SQL = """
+SELECT ts, userId, sessionId, itemInSession, firstName, page, level,
+       CASE WHEN page = 'Submit Downgrade' THEN 1 ELSE 0 END AS downgraded,
+       sum(CASE WHEN page = 'Submit Downgrade' THEN 1 ELSE 0 END)
+           OVER (ORDER BY ts DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS phase
+FROM listen_log
+WHERE userId = '7' AND sessionId IS NOT NULL
+ORDER BY ts, sessionId, itemInSession
+"""
+
+
+def phase_timeline(df: DataFrame, user: str, chunk_width: int = 3_600_000) -> DataFrame:
+    """One account's valid events in time order, each with its lifecycle phase
+    (the account's downgrades at or after it). The user filter reaches the
+    scan; the phase count runs in time chunks, so even the busiest account is
+    spread over many tasks."""
+    rows = known_user_events(df).where(F.col("userId") == user).select(
+        "ts", "userId", "sessionId", "itemInSession", "firstName", "page", "level",
+        indicator(F.col("page") == DOWNGRADE).alias("downgraded"),
+    )
+    tagged = count_markers_at_or_after(rows, ["userId"], "ts", F.col("downgraded"), "phase", chunk_width)
+    return tagged.select(
+        "ts", "userId", "sessionId", "itemInSession", "firstName", "page", "level", "downgraded", "phase"
+    ).orderBy("ts", "sessionId", "itemInSession")
+
+
+def user_phase_timeline(spark: SparkSession, tables_dir: str, user: str = "7") -> DataFrame:
+    """One account's timeline for support, tagged with its lifecycle phase."""
+    return phase_timeline(read_log(spark, tables_dir), user)
+
+
 # --------------------------------------------------------------------------
 # Category and level reports
 

@@ -17,6 +17,7 @@ SQL_CASES = [
     (L.level_page_pivot, L.LEVEL_PAGE_PIVOT_SQL, False),
     (L.downgrade_phases, L.DOWNGRADE_PHASES_SQL, False),
     (L.valid_listen_events, L.VALID_EVENTS_SQL, False),
+    (L.user_phase_timeline, L.USER_PHASE_TIMELINE_SQL, False),
 ]
 
 
