@@ -75,3 +75,17 @@ def test_compaction_keeps_rows(spark, tmp_path):
     before, after, out = FS.compact(df, str(tmp_path / "c"), 2)
     assert before == 9 and after <= 2
     assert sorted(r["id"] for r in out.collect()) == list(range(100))
+
+
+def test_database_credentials_come_from_configuration(spark):
+    from strata.sources.jdbc import jdbc_properties
+    # made-up credentials set for the test only
+    spark.conf.set("spark.strata.jdbc.user", "reader")
+    spark.conf.set("spark.strata.jdbc.password", "not-a-real-secret")
+    try:
+        props = jdbc_properties(spark, driver="org.example.Driver")
+        assert props == {"user": "reader", "password": "not-a-real-secret", "driver": "org.example.Driver"}
+    finally:
+        spark.conf.unset("spark.strata.jdbc.user")
+        spark.conf.unset("spark.strata.jdbc.password")
+    assert jdbc_properties(spark) == {}
