@@ -89,3 +89,21 @@ def test_database_credentials_come_from_configuration(spark):
         spark.conf.unset("spark.strata.jdbc.user")
         spark.conf.unset("spark.strata.jdbc.password")
     assert jdbc_properties(spark) == {}
+
+
+def test_command_line_conversion(spark, tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    df = spark.createDataFrame([(1, 2, 3, "AA", 10, "SFO", 300, 9.5, 60, -4)], FS.FLIGHTS_SCHEMA)
+    FS.write_csv(df, str(tmp_path / "csv"))
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    cmd = [sys.executable, "-m", "strata.cli", "flights-csv-to-parquet",
+           "--input", str(tmp_path / "csv"), "--output", str(tmp_path / "pq")]
+    first = subprocess.run(cmd, cwd=repo, capture_output=True, text=True, timeout=300)
+    assert first.returncode == 0 and "wrote 1 rows" in first.stdout
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "pq")).collect()] == [
+        (1, 2, 3, "AA", 10, "SFO", 300, 9.5, 60, -4)]
+    second = subprocess.run(cmd, cwd=repo, capture_output=True, text=True, timeout=300)
+    assert second.returncode != 0
