@@ -18,7 +18,9 @@ def column_profile(df: DataFrame) -> DataFrame:
 
     All statistics come from one ``agg`` over the table (one scan, partial
     aggregation before the single-row shuffle); the per-column rows are then
-    produced by ``inline`` over an array of structs.
+    produced by ``inline`` over an array of structs. Text minima and maxima
+    have variable-width buffers, so Spark runs this aggregate sort-based; a
+    per-column top-1 or a stacked grouping was measured and is slower.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     specs = []
