@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.llm.mixing import mix_sources
 from strata.llm.near_copies import Similarity, near_copy_components
 from strata.session import load_table
 
@@ -12,3 +14,10 @@ def ngram_jaccard_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near copies at 85% of four-word shingles: each document with the smallest doc_id linked to it."""
     found = near_copy_components(load_table(spark, tables_dir, "documents"), like=Similarity(4, 85, 100))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix at weights 1, 2, 3 takes from each document, beside its source's target."""
+    mixed = mix_sources(load_table(spark, tables_dir, "documents"), (1, 2, 3))
+    return mixed.select("doc.doc_id", "size", "source_size", "target",
+                        (F.col("copies") * F.col("size")).alias("taken"))
