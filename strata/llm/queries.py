@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.contamination import benchmark_matches
 from strata.llm.mixing import mix_sources
 from strata.llm.near_copies import Similarity, near_copy_components
-from strata.session import load_table
+from strata.llm.quality import fit_quality_model, score_quality
+from strata.llm.records import read_token_records, with_corpus_starts, write_token_records
+from strata.llm.token_counts import prefix_token_counts, token_total
+from strata.session import fresh_dir, load_table
+
+GOOD_FROM = 0.3
+TOKEN_LIMIT = 2048
+
+
+def held_out() -> Column:
+    """One document in five, by a checksum of its id, never teaches a model; nor does one without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def ngram_jaccard_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,3 +39,35 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mix_sources(load_table(spark, tables_dir, "documents"), (1, 2, 3))
     return mixed.select("doc.doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, from 0 to 1, by a model of the labelled documents that are not held out."""
+    docs = load_table(spark, tables_dir, "documents")
+    model = fit_quality_model(docs, load_table(spark, tables_dir, "labels").where(~held_out()))
+    return score_quality(docs, model, keep=["doc_id"]).select("doc.doc_id", "score").select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether it exceeds a context of 2,048."""
+    docs = load_table(spark, tables_dir, "documents").withColumn(
+        "n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    counted = prefix_token_counts(docs, tokenizer_file("word_bpe_49k.json"), keep=["doc_id", "n_bytes"])
+    return counted.select("doc.*", token_total(F.col("prefixes")).alias("n_tokens")).withColumn(
+        "over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def token_id_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token-id records, read the files back and describe what they hold."""
+    folder = fresh_dir(spark, "token_records")
+    index = write_token_records(load_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), folder)
+    read = read_token_records(index, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return with_corpus_starts(read, index).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, one row for each item found."""
+    found = benchmark_matches(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"),
+                              keep=["doc_id"])
+    return found.select("doc.doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
