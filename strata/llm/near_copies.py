@@ -26,12 +26,12 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.shingles import shingle_hashes, word_hashes
-from strata.session import fresh_dir
+from strata.session import checkpointed, fresh_dir
 
 BANDS = 48
 BLOCK_ROWS = 2048
@@ -248,16 +248,8 @@ def _linked(batches: Iterator[pa.RecordBatch], like: Similarity) -> Iterator[pa.
         yield from done()
 
 
-def near_copy_components(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", like: Similarity = Similarity()
-) -> DataFrame:
-    """(id, n_shingles, component_id) for every row: the smallest id reachable over links between near copies.
-
-    Copies and near copies link; a text without words (null, empty, white space only) has
-    ``n_shingles`` 0 and only itself. Repeated rows come back repeated, with one component.
-    A row without an id keeps a null id and takes the smallest id of its component, if any.
-    Other columns are ignored; an empty table gives an empty result.
-    """
+def _text_components(docs: DataFrame, id_col: str, text_col: str, like: Similarity) -> DataFrame:
+    """(id, text_key, n_shingles, component) of every row, a component being named by one of its sets."""
     spark: SparkSession = docs.sparkSession
     folder = fresh_dir(spark, "near_copy_sets")
     text_sets(docs, id_col, text_col, like).write.parquet(folder)
@@ -290,9 +282,43 @@ def near_copy_components(
     links = (rows.repartition("block").sortWithinPartitions("block", "set_key")
              .mapInArrow(lambda batches: _linked(batches, like), "u long, v long"))
     joined = connected_components(links)
-    merged = (sets.select("id", "set_key", "n_shingles").join(joined, sets["set_key"] == joined["node"], "left")
+    return (sets.select("id", "text_key", "set_key", "n_shingles").join(joined, sets["set_key"] == joined["node"], "left")
               .withColumn("component", F.coalesce("component", "set_key")))
+
+
+def near_copy_components(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", like: Similarity = Similarity()
+) -> DataFrame:
+    """(id, n_shingles, component_id) for every row: the smallest id reachable over links between near copies.
+
+    Copies and near copies link; a text without words (null, empty, white space only) has
+    ``n_shingles`` 0 and only itself. Repeated rows come back repeated, with one component.
+    A row without an id keeps a null id and takes the smallest id of its component, if any.
+    Other columns are ignored; an empty table gives an empty result.
+    """
+    merged = _text_components(docs, id_col, text_col, like)
     least = merged.where("n_shingles > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     return merged.join(least, "component", "left").select(
         "id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+
+
+def one_of_each(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", like: Similarity = Similarity()
+) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each component the row with the smallest id stays.
+
+    Ids that are null come last. Rows without words all stay, but a row repeated with its id and
+    text stays once.
+    """
+    merged = checkpointed(_text_components(docs, id_col, text_col, like))
+    stays = (merged.where("n_shingles > 0").groupBy("component")
+             .agg(F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("first"))
+             .select("first.id", "first.text_key")
+             .unionAll(merged.where("n_shingles = 0").select("id", "text_key").distinct()))
+    text = F.col(f"`{text_col}`").cast("string")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(f"`{id_col}`").cast("long").alias("of_id"),
+                       F.xxhash64(text).alias("of_text"))
+    kept = rows.join(stays, (F.col("of_text") == F.col("text_key")) & F.col("of_id").eqNullSafe(F.col("id")))
+    once = Window.partitionBy("text_key", "id").orderBy("text_key")
+    return kept.withColumn("row", F.row_number().over(once)).where("row = 1").select("doc.*")

@@ -7,11 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.archive import derived_records, page_responses
 from strata.llm.contamination import benchmark_matches
+from strata.llm.line_templates import drop_recurring_lines
 from strata.llm.mixing import mix_sources
 from strata.llm.near_copies import Similarity, near_copy_components
+from strata.llm.neighbours import nearest_neighbours
 from strata.llm.quality import fit_quality_model, score_quality
 from strata.llm.records import read_token_records, with_corpus_starts, write_token_records
+from strata.llm.secret_scan import KINDS, find_secrets, span_list
 from strata.llm.token_counts import prefix_token_counts, token_total
 from strata.session import fresh_dir, load_table
 
@@ -71,3 +75,31 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = benchmark_matches(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "benchmark"),
                               keep=["doc_id"])
     return found.select("doc.doc_id", F.explode("matches").alias("match")).select("doc_id", "match.*")
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, by Euclidean distance."""
+    found = nearest_neighbours(load_table(spark, tables_dir, "embeddings"), "id % 100 = 0", k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of those that fixed patterns find."""
+    found = find_secrets(load_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    fixed = F.filter("spans", lambda s: s["kind"] < 3)
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(KINDS[:3])]
+    return found.select("doc.doc_id", *counts, F.sha2(span_list(fixed), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))
+
+
+def page_derivatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metadata and plain-text records of every saved page."""
+    return derived_records(page_responses(load_table(spark, tables_dir, "pages")))
+
+
+def texts_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines that recur across documents."""
+    docs = load_table(spark, tables_dir, "documents")
+    return drop_recurring_lines(docs, keep=["doc_id"]).select("doc.doc_id", "text", "n_lines", "n_dropped")
