@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.shingles import text_buffers
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -34,14 +35,19 @@ def annotate(
     text. Texts are whole; null stays null.
     """
     keep = docs.columns if keep is None else keep
-    held = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc"),
-                       F.col(f"`{text_col}`").cast("string").alias("text"))
+    doc = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc")
+    # A kept text travels once, inside its row.
+    at = keep.index(text_col) if text_col in keep and dict(docs.dtypes)[text_col] == "string" else None
+    held = docs.select(doc) if at is not None else docs.select(doc, F.col(f"`{text_col}`").cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
-            for a, b in text_slices(batch.column(1)):
-                part = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays([part.column(0), function(part.column(1))], names=["doc", "result"])
+            texts = batch.column(1) if at is None else pc.struct_field(batch.column(0), at)
+            for a, b in text_slices(texts):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), function(texts.slice(a, b - a))],
+                                                 names=["doc", "result"])
+            del batch, texts
+            pa.default_memory_pool().release_unused()
 
     return held.mapInArrow(run, f"doc {held.schema['doc'].dataType.simpleString()}, result {result_type}")

@@ -21,6 +21,7 @@ from strata.llm.shingles import shingle_hashes, word_hashes
 MIN_HASHES = 64
 LEAST_SPAN = 8
 BLOCK_BYTES = 16 << 20
+_MATCHES = "array<struct<item_id: long, containment: double>>"
 _SEEDS = np.random.Generator(np.random.PCG64(5)).integers(1, 2**32, MIN_HASHES, dtype=np.uint32) | np.uint32(1)
 
 
@@ -110,17 +111,22 @@ def benchmark_matches(
     benchmark = items.select(F.col(item_id_col).cast("long").alias("id"), F.col(item_text_col).cast("string").alias("text"))
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
-    out = docs
+    columns = docs.columns if keep is None else keep
+    out = docs.select(*columns, *([] if text_col in columns else [text_col]))
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
         ids, texts = rows["id"].to_pylist(), rows["text"].combine_chunks()
-        out = _search(out, "doc" if block else None, text_col, ids, texts, words, least, keep)
-    return out
+        make = _finder(ids, texts, words, least)
+        if block == 0:
+            out = annotate(out, text_col, make, _MATCHES).withColumnRenamed("result", "matches")
+        else:
+            more = annotate(out.withColumn("text", F.col(f"doc.`{text_col}`")), "text", make, _MATCHES, ["doc", "matches"])
+            out = more.select("doc.doc", F.concat("doc.matches", "result").alias("matches"))
+    return out.select(F.struct(*[F.col(f"doc.`{c}`") for c in columns]).alias("doc"), "matches")
 
 
-def _search(docs: DataFrame, nested: str | None, text_col: str, ids: list, texts: pa.Array, words: int, least: float,
-            keep: list[str] | None) -> DataFrame:
-    """Search one block; from the second block on, ``docs`` has what earlier blocks found."""
+def _finder(ids: list, texts: pa.Array, words: int, least: float):
+    """Search of one block of items, to be set up in each task."""
 
     def make():
         known = _Items(ids, texts, words)
@@ -132,11 +138,4 @@ def _search(docs: DataFrame, nested: str | None, text_col: str, ids: list, texts
 
         return find
 
-    kind = "array<struct<item_id: long, containment: double>>"
-    if not nested:
-        columns = docs.columns if keep is None else keep
-        held = docs.select(F.struct(*columns).alias("doc"), F.col(text_col).alias("text"))
-        return annotate(held, "text", make, kind).select("result", "doc.doc", "doc.text").select(
-            "doc", "text", F.col("result").alias("matches"))
-    return annotate(docs, "text", make, kind).select(
-        "doc.doc", "doc.text", F.concat("doc.matches", "result").alias("matches"))
+    return make

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.batches import text_slices
 from strata.llm.components import connected_components
 from strata.llm.shingles import shingle_hashes, word_hashes
 from strata.session import checkpointed, fresh_dir
@@ -60,10 +61,11 @@ def _seeds(n: int) -> np.ndarray:
 
 
 def _distinct_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    hashes, firsts = shingle_hashes(*word_hashes(texts), words)
-    for a, b in zip(firsts[:-1], firsts[1:], strict=True):
-        own = np.sort(hashes[a:b])
-        yield own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own
+    for low, high in text_slices(texts):
+        hashes, firsts = shingle_hashes(*word_hashes(texts.slice(low, high - low)), words)
+        for a, b in zip(firsts[:-1], firsts[1:], strict=True):
+            own = np.sort(hashes[a:b])
+            yield own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own
 
 
 def _set_key(own: np.ndarray) -> int:

@@ -15,7 +15,7 @@ from itertools import chain
 
 # A space between two characters that no tokenizer counts as white space.
 CUT = re.compile(r" (?=\S)(?<=\S )")
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class PieceEncoder:
