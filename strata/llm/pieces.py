@@ -15,7 +15,9 @@ from itertools import chain
 
 # A space between two characters that no tokenizer counts as white space.
 CUT = re.compile(r" (?=\S)(?<=\S )")
-REMEMBERED = 200_000
+# White space beside a space; without it every space is a cut.
+BLANK_AFTER, BLANK_BEFORE = re.compile(r" \s"), re.compile(r"\s ")
+REMEMBERED = 600_000
 
 
 class PieceEncoder:
@@ -32,14 +34,16 @@ class PieceEncoder:
 
     def pieces(self, texts: list[str]) -> list[list[str]]:
         """Texts cut into pieces; every piece but a text's first has lost the space before it."""
-        return [CUT.split(text) for text in texts]
+        return [CUT.split(text) if BLANK_AFTER.search(text) or BLANK_BEFORE.search(text) else text.split(" ")
+                for text in texts]
 
     def learn(self, cut: list[list[str]]) -> tuple[dict[str, bytes], list[bytes]]:
         """Ids of every later piece (with its space), and of each text's first piece."""
-        wanted = set(chain.from_iterable(parts[1:] for parts in cut)).difference(self._known)
+        used = set(chain.from_iterable(parts[1:] for parts in cut))
+        wanted = used.difference(self._known)
         if len(self._known) + len(wanted) > REMEMBERED:
-            self._known = {}
-            wanted = set(chain.from_iterable(parts[1:] for parts in cut))
+            # What recurs even in these few texts is frequent: it stays.
+            self._known = {piece: self._known[piece] for piece in used.intersection(self._known)}
         pieces = list(wanted)
         for at in range(0, len(pieces), 20_000):
             some = pieces[at : at + 20_000]
