@@ -38,7 +38,10 @@ def masked_tokens(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _parsed(min_tokens: int):
-    """Lines of each text with enough tokens, as (place, leaf, line hash, token hashes)."""
+    """Lines of each text with enough tokens, as (place, leaf, line hash, token hashes).
+
+    Tokens are kept as the upper half of their hashes, which is 0 for a variable one.
+    """
 
     def parse(texts: pa.Array) -> pa.Array:
         lines = pc.split_pattern(pc.fill_null(texts, ""), "\n")
@@ -57,7 +60,8 @@ def _parsed(min_tokens: int):
         spots = np.arange(len(tokens)) - np.repeat(bounds[:-1], sizes)
         sums = np.concatenate([[np.uint64(0)], np.cumsum(tokens * weights[spots], dtype=np.uint64)])
         line = mix(sums[bounds[1:][kept]] - sums[bounds[:-1][kept]] + leaf)
-        own = [tokens[a:b].tobytes() for a, b in zip(bounds[:-1][kept], bounds[1:][kept], strict=True)]
+        short = (tokens >> np.uint64(32)).astype(np.uint32)
+        own = [short[a:b].tobytes() for a, b in zip(bounds[:-1][kept], bounds[1:][kept], strict=True)]
         values = pa.StructArray.from_arrays(
             [pa.array(place[kept], pa.int32()), pa.array(leaf.view(np.int64)), pa.array(line.view(np.int64)),
              pa.array(own, pa.binary())], names=["place", "leaf", "line", "tokens"])
@@ -72,18 +76,18 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Only templates are held, not lines. The first line of a template names it.
     """
-    leaf, templates, names = None, np.empty((0, 0), np.uint64), []
+    leaf, templates, names = None, np.empty((0, 0), np.uint32), []
     for batch in batches:
         leaves, lines = np.asarray(batch.column(0)), np.asarray(batch.column(1))
         found = np.empty(len(batch), np.int64)
         for i, data in enumerate(batch.column(2).to_pylist()):
-            tokens = np.frombuffer(data, np.uint64)
+            tokens = np.frombuffer(data, np.uint32)
             if leaves[i] != leaf:
-                leaf, templates, names = leaves[i], np.empty((0, len(tokens)), np.uint64), []
+                leaf, templates, names = leaves[i], np.empty((0, len(tokens)), np.uint32), []
             agree = ((templates == tokens).mean(axis=1)) if names else np.zeros(1)
             best = int(agree.argmax())
             if names and agree[best] >= LEAST_AGREEMENT:
-                templates[best] = np.where(templates[best] == tokens, tokens, VARIABLE)
+                templates[best] = np.where(templates[best] == tokens, tokens, np.uint32(0))
             else:
                 best = len(names)
                 templates = np.concatenate([templates, tokens[None]])
