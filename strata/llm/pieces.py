@@ -13,6 +13,8 @@ from array import array
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
+
 # A space between two characters that no tokenizer counts as white space.
 CUT = re.compile(r" (?=\S)(?<=\S )")
 # White space beside a space; without it every space is a cut.
@@ -31,6 +33,9 @@ class PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        self.vocabulary = self._tokenizer.get_vocab_size()
+        # Byte-level vocabularies write a space as this letter: a token that begins with it begins a piece.
+        self._opens = np.array([(self._tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(self.vocabulary)])
 
     def pieces(self, texts: list[str]) -> list[list[str]]:
         """Texts cut into pieces; every piece but a text's first has lost the space before it."""
@@ -44,12 +49,23 @@ class PieceEncoder:
         if len(self._known) + len(wanted) > REMEMBERED:
             # What recurs even in these few texts is frequent: it stays.
             self._known = {piece: self._known[piece] for piece in used.intersection(self._known)}
-        pieces = list(wanted)
-        for at in range(0, len(pieces), 20_000):
-            some = pieces[at : at + 20_000]
-            self._known.update(zip(some, self._encode([" " + p for p in some]), strict=True))
+        plain = [p for p in wanted if p.split() == [p]]
+        for at in range(0, len(plain), 500):
+            some = plain[at : at + 500]
+            self._known.update(zip(some, self._encode_joined(some), strict=True))
+        others = list(wanted.difference(plain))
+        self._known.update(zip(others, self._encode([" " + p for p in others]), strict=True))
         return self._known, self._encode([parts[0] for parts in cut])
 
+    def _encode_joined(self, pieces: list[str]) -> list[bytes]:
+        """Encode pieces without white space as one text, which is faster, and take it apart again."""
+        ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
+        starts = np.flatnonzero(self._opens[ids])
+        if len(starts) != len(pieces) or starts[0] != 0:
+            return self._encode([" " + p for p in pieces])
+        data, ends = ids.tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(ids)]
+        return [data[a:b] for a, b in zip((4 * starts).tolist(), ends, strict=True)]
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]

@@ -2,7 +2,7 @@
 
 A record is an unsigned 64-bit length, the masked CRC-32C of those eight bytes, the payload
 and the masked CRC-32C of the payload, all little-endian (the TFRecord framing). A payload
-is the ids of one document as unsigned 32-bit integers. Shards hold documents in ascending
+is the ids of one document as unsigned integers of 16 bits where the vocabulary fits, else 32. Shards hold documents in ascending
 id order; the index, a Parquet table beside them, says where each record begins, so that a
 reader can visit any documents in any order.
 """
@@ -25,7 +25,8 @@ from strata.llm.pieces import piece_encoder
 
 BLOCK = 64
 READ_BYTES = 8 << 20
-INDEX_TYPE = "doc_id long, shard int, file string, offset long, length long, before long, n_tokens long"
+COLUMNS = ["doc_id", "shard", "file", "offset", "length", "before", "n_tokens", "width"]
+INDEX_TYPE = "doc_id long, shard int, file string, offset long, length long, before long, n_tokens long, width int"
 
 
 @lru_cache(maxsize=1)
@@ -51,18 +52,18 @@ def _shifted(lanes: np.ndarray, sums: np.ndarray) -> np.ndarray:
 
 
 def masked_checksums(payloads: list[bytes]) -> np.ndarray:
-    """Masked CRC-32C of payloads of four bytes or more, all at once.
+    """Masked CRC-32C of payloads, all at once.
 
     Zeros in front of a message do not change a checksum that starts at 0, so every payload is
     padded there to whole blocks. Blocks are summed side by side and then moved to their places.
     """
     places, shifts = _crc_tables()
-    blocks = np.array([-(-len(p) // BLOCK) for p in payloads], np.int64)
+    blocks = np.array([max(1, -(-len(p) // BLOCK)) for p in payloads], np.int64)
     ends = np.cumsum(blocks)
     data = np.zeros(int(ends[-1]) * BLOCK, np.uint8)
     for payload, end in zip(payloads, (ends * BLOCK).tolist(), strict=True):
         data[end - len(payload) : end] = np.frombuffer(payload, np.uint8)
-        data[end - len(payload) : end - len(payload) + 4] ^= 255
+        data[end - len(payload) : min(end, end - len(payload) + 4)] ^= 255
     data = data.reshape(-1, BLOCK)
     sums = np.zeros(len(data), np.uint32)
     for k in range(BLOCK):
@@ -72,6 +73,11 @@ def masked_checksums(payloads: list[bytes]) -> np.ndarray:
         moved = np.flatnonzero(after >> bit & 1)
         sums[moved] = _shifted(shifts[bit], sums[moved])
     crc = ~np.bitwise_xor.reduceat(sums, ends - blocks)
+    for i in np.flatnonzero([len(p) < 4 for p in payloads]):  # too short for the start value to sit in their bytes
+        short = 0xFFFFFFFF
+        for byte in payloads[i]:
+            short = int(places[-1][(short ^ byte) & 255]) ^ (short >> 8)
+        crc[i] = short ^ 0xFFFFFFFF
     return ((crc >> 15) | (crc << 17)) + np.uint32(0xA282EAD8)
 
 
@@ -97,7 +103,7 @@ def write_token_records(
 
     ``folder`` must be new and reachable from every executor. Index columns: doc_id, shard
     (ascending with doc_id), file, offset and length of the record, ids before it in its shard,
-    n_tokens. Null ids come first; repeated ids are ordered by text; a null or empty text is
+    n_tokens, bytes of an id. Null ids come first; repeated ids are ordered by text; a null or empty text is
     the end id alone. A task that runs twice leaves a second file, which no index row names.
     """
     ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -110,6 +116,7 @@ def write_token_records(
 
         shard = TaskContext.get().partitionId()
         encoder = piece_encoder(tokenizer_file)
+        width = 2 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 4
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         name = f"ids-{shard:06d}-{uuid.uuid4().hex}.records"
@@ -121,15 +128,15 @@ def write_token_records(
                 known, firsts = encoder.learn(cut)
                 payloads = [b"".join((first, *map(known.__getitem__, parts[1:]), end))
                             for first, parts in zip(firsts, cut, strict=True)]
-                records = frames(payloads)
+                records = frames([np.frombuffer(p, "<u4").astype(f"<u{width}").tobytes() for p in payloads])
                 out.write(b"".join(records))
                 lengths = np.array([len(r) for r in records], np.int64)
-                tokens = (lengths - 16) // 4
+                tokens = (lengths - 16) // width
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(np.full(b - a, shard), pa.int32()), pa.array([name] * (b - a)),
                      pa.array(offset + np.cumsum(lengths) - lengths), pa.array(lengths),
-                     pa.array(before + np.cumsum(tokens) - tokens), pa.array(tokens)],
-                    names=["doc_id", "shard", "file", "offset", "length", "before", "n_tokens"])
+                     pa.array(before + np.cumsum(tokens) - tokens), pa.array(tokens),
+                     pa.array(np.full(b - a, width), pa.int32())], names=COLUMNS)
                 offset, before = offset + int(lengths.sum()), before + int(tokens.sum())
         if out:
             out.close()
@@ -139,14 +146,15 @@ def write_token_records(
 
 
 def read_token_records(index: DataFrame, folder: str) -> DataFrame:
-    """The index rows given, in their order, each with its ``ids`` as stored (binary). Checks every record."""
-    columns = ["doc_id", "shard", "file", "offset", "length", "before", "n_tokens"]
+    """The index rows given, in their order, each with its ``ids`` as unsigned 32-bit integers (binary).
 
+    Checks every record.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
         name, source = None, None
         for batch in batches:
-            files, offsets, lengths = (batch.column(i).to_pylist() for i in (2, 3, 4))
+            files, offsets, lengths, widths = (batch.column(i).to_pylist() for i in (2, 3, 4, 7))
             at = 0
             while at < len(batch):
                 to, size = at, 0
@@ -159,11 +167,12 @@ def read_token_records(index: DataFrame, folder: str) -> DataFrame:
                 data = source.read_at(size, offsets[at])
                 ids = unframed([data[offsets[i] - offsets[at] : offsets[i] - offsets[at] + lengths[i]]
                                 for i in range(at, to)])
+                ids = [np.frombuffer(x, f"<u{w}").astype("<u4").tobytes() for x, w in zip(ids, widths[at:to], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(at, to - at).columns, pa.array(ids, pa.binary())], names=[*columns, "ids"])
+                    [*batch.slice(at, to - at).columns, pa.array(ids, pa.binary())], names=[*COLUMNS, "ids"])
                 at = to
 
-    return index.select(*columns).mapInArrow(read, f"{INDEX_TYPE}, ids binary")
+    return index.select(*COLUMNS).mapInArrow(read, f"{INDEX_TYPE}, ids binary")
 
 
 def with_corpus_starts(rows: DataFrame, index: DataFrame) -> DataFrame:
