@@ -21,7 +21,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_REPEATS = 3
 PART_ROWS = 20_000
 NEWTON_STEPS = 12
-PLACE = [F.col("source").asc_nulls_last()]
 
 
 def count_words(text: Column) -> Column:
@@ -37,10 +36,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...]) -> DataFrame:
     MAX_REPEATS times its source; what is over goes to the others by weight. The windows
     hold one row for each source.
     """
+    place = F.col("source").asc_nulls_last()
     weight = F.element_at(F.array(*map(F.lit, map(float, weights))),
-                          (F.row_number().over(Window.orderBy(*PLACE)) - 1) % len(weights) + 1)
+                          (F.row_number().over(Window.orderBy(place)) - 1) % len(weights) + 1)
     weighed = sizes.withColumn("weight", weight).withColumn("most", F.col("source_size") * float(MAX_REPEATS))
-    filled = Window.orderBy(F.col("most") / F.col("weight"), *PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    filled = Window.orderBy(F.col("most") / F.col("weight"), place).rowsBetween(Window.unboundedPreceding, 0)
     everything = Window.partitionBy(F.lit(0))
     # With the first k sources at their limits, the rest would get this many words per weight.
     # The level that spends the total exactly is the highest of these.
