@@ -34,21 +34,14 @@ def split_keep_empty(text: str | Column, separator_regex: str = " ") -> Column:
     return F.split(_col(text), separator_regex, -1)
 
 
-def drop_trailing_empty(arr: Column) -> Column:
-    """Remove the run of empty strings at the end of an array."""
-    from_end = F.array_position(F.reverse(F.transform(arr, lambda x: x != F.lit(""))), F.lit(True))
-    keep = F.when(from_end > 0, F.size(arr) - from_end + 1).otherwise(F.lit(0))
-    return F.slice(arr, F.lit(1), keep.cast("int"))
-
-
 def lower_words(text: str | Column) -> Column:
     """Lower-case and split at each single whitespace character.
 
     Leading and inner empty words are kept and trailing ones dropped; NULL text
     gives NULL.
     """
-    pieces = F.split(F.lower(_col(text)), r"\s", -1)
-    return drop_trailing_empty(pieces)
+    trimmed = F.rtrim(F.lower(_col(text)), F.lit(" \t\n\x0b\f\r"))
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\s", -1))
 
 
 def first_title(name: str | Column) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from strata.functions.text import lower_words, split_keep_empty
 
 # Serialized layout of MLlib's vector type, used to read sparse entries back.
-_VECTOR_STRUCT = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
 def english_stop_words() -> list[str]:
@@ -50,17 +49,14 @@ def hashed_term_counts(
     ``num_features``), only buckets with a term. ``binary`` records presence.
 
     Hashing runs in the JVM through ``HashingTF``; the sparse entries are read
-    back from the vector's serialized form, so no dense array is built.
+    straight from the vector's fields, so no dense array is built.
     """
     hashed = HashingTF(
         inputCol=terms_col, outputCol="__tf", numFeatures=num_features, binary=binary
     ).transform(df.select(id_col, terms_col).where(F.col(terms_col).isNotNull()))
-    parsed = hashed.select(
-        id_col, F.from_json(F.to_json(F.struct("__tf")), f"struct<__tf:{_VECTOR_STRUCT}>").alias("__v")
-    )
-    return parsed.select(
+    return hashed.select(id_col, F.unwrap_udt("__tf").alias("__v")).select(
         id_col, F.inline(F.arrays_zip(
-            F.col("__v.__tf.indices").alias("bucket"), F.col("__v.__tf.values").alias("tf")
+            F.col("__v.indices").alias("bucket"), F.col("__v.values").alias("tf")
         ))
     )
 
@@ -69,11 +65,12 @@ def tfidf_weights(tf: DataFrame, id_col: str, documents: DataFrame) -> DataFrame
     """Add ``tfidf = tf * ln((N + 1) / (df + 1))`` to (id, bucket, tf) rows.
 
     N is the number of ``documents`` rows (a scalar subquery); df, the number
-    of documents with the bucket, is a grouped count with at most one row per
-    bucket, which adaptive execution broadcasts when small.
+    of documents with the bucket, is a grouped count. It has at most one row
+    for each of the ``num_features`` buckets, so it is broadcast and the term
+    counts are never shuffled on their uneven buckets.
     """
     n_docs = documents.agg(F.count(F.lit(1))).scalar()
     doc_freq = tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("__df"))
-    weighted = tf.join(doc_freq, on="bucket", how="inner")
+    weighted = tf.join(F.broadcast(doc_freq), on="bucket", how="inner")
     idf = F.ln((n_docs + F.lit(1)).cast("double") / (F.col("__df") + F.lit(1)).cast("double"))
     return weighted.select(id_col, "bucket", "tf", (F.col("tf") * idf).alias("tfidf"))

@@ -42,13 +42,14 @@ def count_markers_at_or_after(
     columns after time) the count runs row by row: markers from the start of
     the descending order up to and including this row.
 
-    NULL entity values form one entity. ``chunk_width`` is in units of
+    NULL entity values form one entity, and rows without a time come after all
+    others of theirs. ``chunk_width`` is in units of
     ``time_col``; it bounds the largest per-task window to one entity-chunk.
     """
     ent = F.struct(*[F.col(c) for c in entity_cols])  # never NULL, compares fields null-safely
     d = df.withColumns({
         "__ent": ent,
-        "__chunk": F.floor(F.col(time_col) / F.lit(chunk_width)),
+        "__chunk": F.coalesce(F.floor(F.col(time_col) / F.lit(chunk_width)), F.lit(-(2**63))),
         "__mark": marker.cast("long"),
     })
     if tie_order is None:

@@ -57,12 +57,14 @@ def read_csv(
     infer: bool = False,
     multiline: bool = False,
 ) -> DataFrame:
-    """Read headed CSV. With ``schema`` no inference pass runs; without one,
-    every column is a string unless ``infer`` asks for a typing pass."""
+    """Read headed CSV. With ``schema`` no inference pass runs, and a value that
+    does not parse or a surplus field fails the read instead of turning into
+    NULL or vanishing. Without one, every column is a string unless ``infer``
+    asks for a typing pass."""
     reader = spark.read.options(**CSV_READ_OPTIONS).option("header", header).option("sep", sep)
-    reader = reader.option("multiLine", multiline).option("mode", "PERMISSIVE")
+    reader = reader.option("multiLine", multiline)
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("mode", "FAILFAST")
     elif infer:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
@@ -142,10 +144,12 @@ def ingest_json_lines(
 
     Lines are read as text and parsed with ``from_json`` in permissive mode,
     so the raw line stays at hand for the quarantine; a line that does not
-    parse as a JSON object (including blank lines) goes to ``quarantine`` as
+    hold exactly one JSON object (blank lines, trailing text or a second
+    object included) goes to ``quarantine`` as
     text. Field names match exactly; missing fields are NULL and unknown ones
     ignored. The parsed lines are checkpointed into the shared folder, so each
-    line is parsed once although it feeds two outputs.
+    line is parsed once although it feeds two outputs; only malformed lines
+    keep their text there.
     """
     from strata.session import checkpointed
 
@@ -157,7 +161,12 @@ def ingest_json_lines(
         "value",
         F.from_json("value", probe, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "__corrupt"}).alias("r"),
     )
-    parsed = checkpointed(parsed.withColumn("__bad", F.col("r").isNull() | F.col("r.__corrupt").isNotNull()))
+    # ``from_json`` reads the first value of a line only. Wrapped in an object, a
+    # line with anything after that value no longer parses to the one key.
+    wrapped = F.concat(F.lit('{"r":'), F.col("value"), F.lit("}"))
+    whole = F.coalesce(F.json_object_keys(wrapped) == F.array(F.lit("r")), F.lit(False))
+    bad = F.col("r").isNull() | F.col("r.__corrupt").isNotNull() | ~whole
+    parsed = checkpointed(parsed.select("r", bad.alias("__bad"), F.when(bad, F.col("value")).alias("value")))
     good = parsed.where(~F.col("__bad")).select(*[F.col(f"r.`{f.name}`").alias(f.name) for f in schema.fields])
     good.write.mode(_mode(overwrite)).parquet(target)
     parsed.where(F.col("__bad")).select("value").write.mode(_mode(overwrite)).text(quarantine)

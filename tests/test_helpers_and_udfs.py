@@ -95,3 +95,9 @@ def test_fill_and_drop_follow_type_and_threshold_rules(spark):
     # thresh decides alone: how="all" would keep the second row either way, thresh=3 drops every row
     assert drop_missing(df, how="all", thresh=3).count() == 0
     assert drop_missing(df, how="any", thresh=2).count() == 1
+
+
+def test_user_functions_see_integers_beside_nulls_and_true_nans(spark):
+    df = spark.createDataFrame([(5, float("nan")), (None, None), (7, 1.0)], "n long, x double").coalesce(1)
+    text = vectorized(str)
+    assert [tuple(r) for r in df.select(text("n"), text("x")).collect()] == [("5", "nan"), (None, None), ("7", "1.0")]

@@ -14,8 +14,8 @@ from strata.plans import text as TX
 
 
 def plan_of(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    df.collect()  # the final plan of adaptive execution is known only then
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 SQL_ONLY_JOBS = [

@@ -6,6 +6,7 @@ line breaks, leading and trailing spaces, and empty versus missing values.
 import pytest
 from pyspark.errors import AnalysisException
 
+from strata.session import fresh_dir
 from strata.sources import files as FS
 
 AWKWARD = [
@@ -107,3 +108,20 @@ def test_command_line_conversion(spark, tmp_path):
         (1, 2, 3, "AA", 10, "SFO", 300, 9.5, 60, -4)]
     second = subprocess.run(cmd, cwd=repo, capture_output=True, text=True, timeout=300)
     assert second.returncode != 0
+
+
+def test_json_lines_with_anything_after_the_object_are_set_aside(spark):
+    # Lines made up for the test.
+    lines = ['{"a":1}', '{"a":3}{"a":4}', '{"a":2} trailing', '  {"a":5}  ', '{"a":6},"b":{"a":7}']
+    source, out = fresh_dir(spark, "json_source"), fresh_dir(spark, "json_out")
+    spark.createDataFrame([(x,) for x in lines], "value string").write.text(source)
+    result = FS.ingest_json_lines(spark, source, f"{out}/table", f"{out}/bad", "a long")
+    assert sorted(r.a for r in result.table.collect()) == [1, 5]
+    assert sorted(r.value for r in spark.read.text(f"{out}/bad").collect()) == sorted([lines[1], lines[2], lines[4]])
+
+
+def test_csv_value_that_does_not_parse_fails_the_conversion(spark):
+    source = fresh_dir(spark, "bad_csv")
+    spark.createDataFrame([("n,t",), ("1,a",), ("x1,b",)], "value string").coalesce(1).write.text(source)
+    with pytest.raises(Exception, match="(?i)malformed|parse"):
+        FS.csv_to_parquet(spark, source, fresh_dir(spark, "bad_parquet"), "n int, t string")
