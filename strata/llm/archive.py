@@ -21,8 +21,6 @@ _BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|article|section
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>([^<]*)", re.I)
 _LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*["']([^"'>]*)""", re.I)
-_BLANKS = re.compile(r"[^\S\n]+")
-_LINES = re.compile(r"\s*\n\s*")
 RECORD = ("type string, record_id string, refers_to string, target_uri string, date string, content_type string, "
           "source_headers string, source_digest string, block_digest string, content_length long, block string")
 
@@ -48,8 +46,8 @@ def _digest(data: str) -> str:
 
 def plain_text(page: str) -> str:
     """Visible text of an HTML page, one line for each block, character references resolved."""
-    text = _TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page)))
-    return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
 def derived_records(responses: DataFrame) -> DataFrame:
@@ -68,6 +66,7 @@ def derived_records(responses: DataFrame) -> DataFrame:
                 rows = []
                 for r in batch.slice(at, 256).to_pylist():
                     page, source = r["payload"] or "", r["record_id"] or ""
+                    page_digest = _digest(page)
                     text_id, meta_id = (f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, kind + source)}>"
                                         for kind in ("conversion", "metadata"))
                     title = _TITLE.search(page)
@@ -81,7 +80,7 @@ def derived_records(responses: DataFrame) -> DataFrame:
                         rows.append({
                             "type": kind, "record_id": record_id, "refers_to": r["record_id"], "target_uri": r["target_uri"],
                             "date": r["date"], "content_type": content_type, "source_headers": r["headers"],
-                            "source_digest": _digest(page), "block_digest": _digest(block),
+                            "source_digest": page_digest, "block_digest": _digest(block),
                             "content_length": len(block.encode()), "block": block})
                 yield pa.RecordBatch.from_pylist(rows, schema=_SCHEMA)
 
