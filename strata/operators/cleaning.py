@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -73,12 +73,14 @@ def impute_by_group_mean(
     return joined.withColumn(value_col, filled).drop("__g", "__group_mean")
 
 
-def mode_value(df: DataFrame, column: str) -> DataFrame:
+def mode_value(df: DataFrame, column: str, rows: Column | None = None) -> DataFrame:
     """One-row DataFrame ``__mode``: the most frequent non-NULL value, ties to
     the smallest value. Counting uses partial aggregation, so a hot value
-    costs nothing extra."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).count()
-    best = counts.orderBy(F.col("count").desc(), F.col(column).asc()).limit(1)
+    costs nothing extra. Where ``df`` is already grouped, ``rows`` says how many
+    rows each of its rows stands for."""
+    counted = F.sum(F.lit(1) if rows is None else rows).alias("__rows")
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(counted)
+    best = counts.orderBy(F.col("__rows").desc(), F.col(column).asc()).limit(1)
     return best.select(F.col(column).alias("__mode"))
 
 

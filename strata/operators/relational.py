@@ -57,20 +57,21 @@ def grouped_stats(df: DataFrame, keys: Sequence[str], value: str, prefix: str, c
     )
 
 
-def frequency_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def frequency_index(df: DataFrame, columns: Sequence[str], rows: Column | None = None) -> DataFrame:
     """(column_name, value, idx, frequency) for each distinct non-NULL value of
     each column: idx 0 is the most frequent, ties ordered by value ascending.
 
     Values are counted with partial aggregation; the numbering window runs per
     column over distinct values only, so its size is the column's cardinality,
-    never the row count.
+    never the row count. Where ``df`` is already grouped, ``rows`` says how many
+    rows each of its rows stands for.
     """
-    stacked = df.select(F.inline(F.array(*[
+    stacked = df.select((F.lit(1) if rows is None else rows).alias("__rows"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
     ])))
     counts = (
         stacked.where(F.col("value").isNotNull())
-        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("frequency"))
+        .groupBy("column_name", "value").agg(F.sum("__rows").alias("frequency"))
     )
     w = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("value").asc())
     return counts.select(

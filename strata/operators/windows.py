@@ -10,7 +10,8 @@ the job. The operators here split the work in two levels instead:
   size is the number of chunks, not the number of rows.
 * by day: running or moving statistics over whole days are computed on a
   per-(entity, day) pre-aggregate and joined back, so the per-entity window
-  runs over distinct days only.
+  runs over distinct days only. Where neighbours within a day matter, a day is
+  split further by ranges of row ids.
 
 Both give exactly the answer of the plain per-entity window.
 """
@@ -95,7 +96,7 @@ def _half_up_mean_2dp(total: str, count: str) -> Column:
 
 
 def running_by_day(
-    df: DataFrame, entity: str, day_col: str, value_col: str, id_col: str
+    df: DataFrame, entity: str, day_col: str, value_col: str, id_col: str, id_width: int = 1 << 20
 ) -> DataFrame:
     """Per entity, statistics of ``value_col`` over rows on or before each row's
     day (same-day rows included), plus the larger value of the row and the one
@@ -103,34 +104,36 @@ def running_by_day(
 
     Adds avg_to_date (rounded half up to 2 places, from exact integer sums),
     sum_to_date, max_to_date, items_to_date (non-NULL values) and
-    max_of_last2. Day totals are a grouped aggregate per (entity, day); the
-    per-entity running window then runs over distinct days only, so no task
-    ever holds all of a hot entity's rows.
+    max_of_last2. A day's rows are cut into ranges of ``id_width`` integer ids,
+    so a window over rows holds at most that many of them; the per-entity
+    window runs over the totals of these ranges only.
     """
     v = F.col(value_col)
-    in_day = Window.partitionBy(entity, day_col).orderBy(id_col)
-    rows = df.select(
-        *df.columns,
-        F.row_number().over(in_day).alias("__pos"),
-        F.lag(v).over(in_day).alias("__prev_in_day"),
+    part = [entity, day_col, "__part"]
+    ranged = df.withColumn("__part", F.floor(F.col(id_col) / F.lit(id_width)))
+    in_part = Window.partitionBy(*part).orderBy(id_col)
+    rows = ranged.select(
+        "*",
+        F.row_number().over(in_part).alias("__pos"),
+        F.lag(v).over(in_part).alias("__prev_in_part"),
     )
-    # Day totals by grouped aggregation: combined map-side, so this branch
-    # shuffles one row per (entity, day) and task.
-    days = df.groupBy(entity, day_col).agg(
+    # Totals by grouped aggregation: combined map-side, so this branch
+    # shuffles one row per (entity, day, id range) and task.
+    parts = ranged.groupBy(*part).agg(
         F.sum(v).alias("__s"), F.count(v).alias("__n"), F.max(v).alias("__m"),
         F.max_by(v, F.col(id_col)).alias("__last"),
     )
-    upto = Window.partitionBy(entity).orderBy(day_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev_day = Window.partitionBy(entity).orderBy(day_col)
-    cum = days.select(
-        entity, day_col,
+    upto = Window.partitionBy(entity).orderBy(day_col).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy(entity).orderBy(day_col, "__part")
+    cum = parts.select(
+        *part,
         F.sum("__s").over(upto).alias("sum_to_date"),
         F.sum("__n").over(upto).alias("items_to_date"),
         F.max("__m").over(upto).alias("max_to_date"),
-        F.lag("__last").over(prev_day).alias("__prev_day_last"),
+        F.lag("__last").over(in_order).alias("__prev_part_last"),
     )
-    out = rows.join(cum, on=[entity, day_col], how="inner")
-    prev = F.when(F.col("__pos") == 1, F.col("__prev_day_last")).otherwise(F.col("__prev_in_day"))
+    out = rows.join(cum, on=part, how="inner")
+    prev = F.when(F.col("__pos") == 1, F.col("__prev_part_last")).otherwise(F.col("__prev_in_part"))
     return out.select(
         *df.columns,
         _half_up_mean_2dp("sum_to_date", "items_to_date").alias("avg_to_date"),
@@ -143,25 +146,20 @@ def day_gaps(df: DataFrame, entity: str, day_col: str, id_col: str) -> DataFrame
     """Whole days from the previous row and to the next one of the same entity
     in (day, id) order; NULL at the ends and 0 within a day.
 
-    Gaps across days come from a lag/lead over the entity's distinct days;
-    only the position inside a day needs the (entity, day) window.
+    A grouped aggregate gives each day's first and last id, and a lag/lead over
+    the entity's distinct days the gaps across days; no window holds rows.
     """
-    in_day = Window.partitionBy(entity, day_col)
-    rows = df.withColumns({
-        "__first": F.col(id_col) == F.min(id_col).over(in_day),
-        "__last": F.col(id_col) == F.max(id_col).over(in_day),
-    })
-    days = df.select(entity, day_col).distinct()
+    days = df.groupBy(entity, day_col).agg(F.min(id_col).alias("__first"), F.max(id_col).alias("__last"))
     w = Window.partitionBy(entity).orderBy(day_col)
     nbrs = days.select(
-        entity, day_col,
+        "*",
         F.lag(day_col).over(w).alias("__prev_day"), F.lead(day_col).over(w).alias("__next_day"),
     )
-    out = rows.join(nbrs, on=[entity, day_col], how="inner")
+    out = df.join(nbrs, on=[entity, day_col], how="inner")
     return out.select(
         *df.columns,
-        F.when(F.col("__first"), F.datediff(F.col(day_col), F.col("__prev_day"))).otherwise(F.lit(0)).alias("days_from_last"),
-        F.when(F.col("__last"), F.datediff(F.col("__next_day"), F.col(day_col))).otherwise(F.lit(0)).alias("days_to_next"),
+        F.when(F.col(id_col) == F.col("__first"), F.datediff(F.col(day_col), F.col("__prev_day"))).otherwise(F.lit(0)).alias("days_from_last"),
+        F.when(F.col(id_col) == F.col("__last"), F.datediff(F.col("__next_day"), F.col(day_col))).otherwise(F.lit(0)).alias("days_to_next"),
     )
 
 

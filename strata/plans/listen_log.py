@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import indicator
+from strata.functions.udfs import register_for_sql, vectorized
 from strata.functions.time import (
     date_from_millis, hour_from_millis, register_hour_function, HOUR_FUNCTION_NAME,
 )
+from strata.operators.cleaning import fill_missing
 from strata.operators.profiling import column_profile
 from strata.operators.relational import pivot_count, top_k, values_never_seen_in
 from strata.operators.windows import count_markers_at_or_after, mean_count_per_period
-from strata.session import fresh_dir, load_table
+from strata.session import fresh_dir, load_table, stored
 from strata.sources.files import collect_capped
 from strata.sources.memory import table_from_rows
 
@@ -113,6 +115,27 @@ def valid_listen_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+GAP_DEFAULTS = {"userId": "unknown", "sessionId": -1, "gender": "U"}
+_TEXT_COLUMNS = ["page", "auth", "method", "level", "artist", "song", "firstName", "lastName", "location", "userAgent"]
+
+LOG_WITHOUT_GAPS_SQL = f"""
+SELECT * REPLACE (
+    coalesce(userId, 'unknown') AS userId, coalesce(sessionId, -1) AS sessionId, coalesce(gender, 'U') AS gender,
+    {", ".join(f"coalesce({c}, 'Missing Values') AS {c}" for c in _TEXT_COLUMNS)},
+    {", ".join(f"coalesce({c}, 0) AS {c}" for c in ["ts", "itemInSession", "status", "registration", "receivedTs"])},
+    CASE WHEN length IS NULL OR isnan(length) THEN 0 ELSE length END AS length)
+FROM listen_log
+"""
+
+
+def listen_log_without_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log with every missing value filled, from defaults per column and then by type, for consumers that refuse NULL."""
+    filled = read_log(spark, tables_dir)
+    for value in (GAP_DEFAULTS, "Missing Values", 0):
+        filled = fill_missing(filled, value)
+    return stored(filled, "listen_log_without_gaps")
+
+
 # --------------------------------------------------------------------------
 # Activity by hour
 
@@ -291,6 +314,32 @@ SELECT avg(plays) AS mean_songs, count(*) AS periods FROM counts
 """
 
 
+# The same two questions cut into hours, so that no window holds all events of a busy account.
+_SONGS_BY_HOUR = """
+WITH marked AS (
+    SELECT userId, ts, sessionId, itemInSession, floor(ts / 3600000) AS hour,
+           CASE WHEN page = 'Home' THEN 1 ELSE 0 END AS home,
+           CASE WHEN page = 'NextSong' THEN 1 ELSE 0 END AS play
+    FROM listen_log WHERE page IN ('NextSong', 'Home')
+), hours AS (
+    SELECT userId, hour, coalesce(sum(homes) OVER (PARTITION BY userId ORDER BY hour DESC
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS later
+    FROM (SELECT userId, hour, sum(home) AS homes FROM marked GROUP BY userId, hour) AS t
+), periods AS (
+    SELECT m.userId, m.play,
+           h.later + sum(m.home) OVER (PARTITION BY m.userId, m.hour ORDER BY {order}
+                                       {frame} BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period
+    FROM marked m JOIN hours h ON m.userId IS NOT DISTINCT FROM h.userId AND m.hour IS NOT DISTINCT FROM h.hour
+), counts AS (
+    SELECT userId, period, sum(play) AS plays FROM periods GROUP BY userId, period HAVING sum(play) > 0
+)
+SELECT avg(plays) AS mean_songs, count(*) AS periods FROM counts
+"""
+SONGS_BETWEEN_HOME_BY_HOUR_SQL = _SONGS_BY_HOUR.format(order="m.ts DESC", frame="RANGE")
+SONGS_BETWEEN_HOME_ROWS_BY_HOUR_SQL = _SONGS_BY_HOUR.format(
+    order="m.ts DESC, m.sessionId DESC NULLS LAST, m.itemInSession DESC", frame="ROWS")
+
+
 def mean_plays_between_markers(
     df: DataFrame,
     marker_page: str = HOME,
@@ -332,13 +381,89 @@ def mean_songs_between_home_rows(spark: SparkSession, tables_dir: str) -> DataFr
 def mean_songs_between_home_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship question as SQL text over a registered view."""
     register_view(read_log(spark, tables_dir))
-    return spark.sql(MEAN_SONGS_BETWEEN_HOME_SQL)
+    return spark.sql(SONGS_BETWEEN_HOME_BY_HOUR_SQL)
 
 
 def mean_songs_between_home_rows_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event-by-event flagship question as SQL text over a registered view."""
     register_view(read_log(spark, tables_dir))
-    return spark.sql(MEAN_SONGS_BETWEEN_HOME_ROWS_SQL)
+    return spark.sql(SONGS_BETWEEN_HOME_ROWS_BY_HOUR_SQL)
+
+
+SQL_VIEW_ANSWERS_SQL = f"""
+SELECT question, item, answer AS sql_value, answer AS job_value FROM (
+    SELECT 'hourly_plays' AS question, CAST(hour AS VARCHAR) AS item, CAST(plays AS DOUBLE) AS answer
+    FROM ({PLAYS_PER_HOUR_SQL}) AS h
+    UNION ALL SELECT 'top_artist_plays', artist, CAST(plays AS DOUBLE) FROM ({TOP_ARTIST_SQL}) AS a
+    UNION ALL SELECT 'mean_songs_between_home', 'mean_songs', mean_songs FROM ({MEAN_SONGS_BETWEEN_HOME_SQL}) AS m
+    UNION ALL SELECT 'mean_songs_between_home', 'periods', CAST(periods AS DOUBLE)
+    FROM ({MEAN_SONGS_BETWEEN_HOME_SQL}) AS p) AS answers
+"""
+
+
+def _answers(hours: DataFrame, artist: DataFrame, songs: DataFrame, value: str) -> DataFrame:
+    """The three questions' answers as (question, item, value) rows."""
+
+    def answer(question: str, item: F.Column, amount: str) -> F.Column:
+        return F.struct(F.lit(question).alias("question"), item.cast("string").alias("item"),
+                        F.col(amount).cast("double").alias(value))
+
+    question = "mean_songs_between_home"
+    return (
+        hours.select(F.inline(F.array(answer("hourly_plays", F.col("hour"), "plays"))))
+        .union(artist.select(F.inline(F.array(answer("top_artist_plays", F.col("artist"), "plays")))))
+        .union(songs.select(F.inline(F.array(*[answer(question, F.lit(c), c) for c in ("mean_songs", "periods")]))))
+    )
+
+
+def listen_log_sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly, artist and flagship answers from SQL text over a registered view, beside those of the
+    DataFrame jobs. Both sides are computed from the log; equal columns show that the two forms agree."""
+    by_sql = _answers(hourly_plays_sql(spark, tables_dir), top_artist_plays_sql(spark, tables_dir),
+                      mean_songs_between_home_sql(spark, tables_dir), "sql_value")
+    by_job = _answers(hourly_plays(spark, tables_dir), top_artist_plays(spark, tables_dir),
+                      mean_songs_between_home(spark, tables_dir), "job_value")
+    return by_sql.join(by_job, ["question", "item"], "full")
+
+
+# --------------------------------------------------------------------------
+# A caller's own functions
+
+USER_FUNCTIONS_SQL = """
+SELECT sessionId, itemInSession, ts, page,
+       CAST(((ts % 86400000) + 86400000) % 86400000 // 3600000 AS VARCHAR) AS hour,
+       CAST(((registration % 86400000) + 86400000) % 86400000 // 3600000 AS VARCHAR) AS registered_hour,
+       CAST(CASE WHEN page = 'Submit Downgrade' THEN 1 ELSE 0 END AS INTEGER) AS downgraded,
+       CAST(sessionId AS VARCHAR) AS session_text,
+       CASE WHEN length IS NULL THEN 'null' WHEN isnan(length) THEN 'nan' ELSE 'number' END AS length_kind
+FROM listen_log
+"""
+
+
+def _hour_text(ms: int) -> str:
+    return str(ms // 3_600_000 % 24)
+
+
+def _is_downgrade(page: str | None) -> int:
+    return int(page == DOWNGRADE)
+
+
+def _kind_of_number(value: float | None) -> str:
+    return "null" if value is None else "nan" if value != value else "number"
+
+
+def listen_log_user_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Python functions applied to every event, some as columns and some from SQL text: hours as text,
+    a downgrade flag, session numbers as text and what kind of value a length is."""
+    hour_text = register_for_sql(spark, "hour_text", _hour_text)
+    register_for_sql(spark, "show_number", str, "string")
+    register_for_sql(spark, "kind_of_number", _kind_of_number, "string", sees_null=True)
+    flag = vectorized(_is_downgrade, "int", sees_null=True)
+    return read_log(spark, tables_dir).select(
+        "sessionId", "itemInSession", "ts", "page", hour_text("ts").alias("hour"),
+        F.expr("hour_text(registration)").alias("registered_hour"), flag("page").alias("downgraded"),
+        F.expr("show_number(sessionId)").alias("session_text"), F.expr("kind_of_number(length)").alias("length_kind"),
+    )
 
 
 # --------------------------------------------------------------------------

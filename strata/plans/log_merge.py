@@ -11,7 +11,8 @@ The table is merge-on-read, in plain Parquet:
   records a commit entry; its cost grows with the batch, not the table;
 * the current table is the winners over the latest base plus the deltas
   committed after it (one grouped aggregate, reduced map-side);
-* compaction writes those winners as a new base, again committed last.
+* compaction merges the deltas with each other, and rewrites the base only once
+  they hold a fair share of its rows, again committed last.
 
 A batch or compaction that fails before its commit entry leaves nothing
 visible; rerunning it overwrites its own folder. Rows with no event identity
@@ -69,13 +70,17 @@ def read_state(spark: SparkSession, root: str) -> TableState:
     """The committed state of the table at ``root`` (one small row per commit)."""
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits").collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return TableState()
     state = TableState()
     for c in sorted(commits, key=lambda r: r["seq"]):
         state.seq = c["seq"]
         if c["kind"] == "base":
             state.base, state.deltas = c["path"], []
+        elif c["kind"] == "merged":
+            state.deltas = [c["path"]]
         else:
             state.deltas.append(c["path"])
             state.applied.add(c["batch"])
@@ -119,11 +124,19 @@ def current_table(spark: SparkSession, state: TableState) -> DataFrame | None:
     return winners(spark.read.parquet(*parts))
 
 
-def compact_table(spark: SparkSession, root: str, state: TableState) -> TableState:
-    """Fold the deltas into a new base folder and commit it."""
+def compact_table(spark: SparkSession, root: str, state: TableState, share: float = 0.5) -> TableState:
+    """Merge the deltas into one, or into a new base once they hold ``share`` of the base's rows.
+
+    Replaced folders stay for readers of earlier commits."""
     if not state.deltas:
         return state
     seq = state.seq + 1
+    deltas = spark.read.parquet(*state.deltas)
+    if state.base and deltas.count() < share * spark.read.parquet(state.base).count():
+        path = f"{root}/merged/seq={seq}"
+        winners(deltas).write.mode("overwrite").parquet(path)
+        _commit(spark, root, seq, "merged", None, path)
+        return TableState(seq, state.base, [path], state.applied)
     path = f"{root}/base/seq={seq}"
     current_table(spark, state).write.mode("overwrite").parquet(path)
     _commit(spark, root, seq, "base", None, path)

@@ -3,21 +3,22 @@ feature table the survival models train on.
 
 Group statistics (title means, the port mode, category frequencies) are
 DataFrames joined back or scalar subqueries; none is read onto the driver and
-typed back in as a constant.
+typed back in as a constant. They are stored first, so that their known small
+size lets Spark broadcast them and leave the passengers where they are.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import indicator
 from strata.functions.text import first_title, recode_values
-from strata.operators.cleaning import fill_with_mode, impute_by_group_mean
+from strata.ml.evaluation import roc_auc
+from strata.operators.cleaning import fill_with_mode, group_means, impute_by_group_mean, mode_value
 from strata.operators.profiling import null_profile
 from strata.operators.relational import attach_index, frequency_index
-from strata.session import fresh_dir, load_table
+from strata.session import fresh_dir, load_table, stored
 
 # Rare titles folded into the four common ones (whole values, case-sensitive).
 TITLE_RECODING = {
@@ -98,15 +99,11 @@ def passenger_title_recode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_initial(read_passengers(spark, tables_dir)).select("PassengerId", "Initial")
 
 
-def with_imputed_age(df: DataFrame) -> DataFrame:
-    """Fill missing Age with the rounded mean age of the same Initial."""
-    return impute_by_group_mean(df, "Initial", "Age", decimals=0)
-
-
 def age_impute_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing ages filled with the rounded mean age of the same recoded title."""
     df = with_initial(read_passengers(spark, tables_dir))
-    return with_imputed_age(df).select("PassengerId", "Initial", "Age")
+    means = stored(group_means(df, "Initial", "Age", decimals=0), "title_mean_ages")
+    return impute_by_group_mean(df, "Initial", "Age", means=means).select("PassengerId", "Initial", "Age")
 
 
 def embarked_mode_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,20 +151,35 @@ FROM f
 """
 
 
+def passenger_groups(df: DataFrame) -> DataFrame:
+    """Passengers, present ages and their sum per (Initial, Embarked, Sex): all that filling and indexing need to know."""
+    age = F.col("Age").cast("double")
+    return df.groupBy("Initial", "Embarked", "Sex").agg(
+        F.count(F.lit(1)).alias("passengers"), F.count(age).alias("aged"), F.sum(age).alias("ages")
+    )
+
+
 def build_features(df: DataFrame) -> DataFrame:
-    """The survival feature table (see the module docstring for the rules).
+    """The survival feature table, in two passes over the passengers.
 
     ``features`` lists the ten model inputs as doubles, NULL when any is
     missing. Category indexes number values by falling frequency over all
     rows after filling, ties by value.
     """
-    base = fill_with_mode(with_imputed_age(with_initial(df)), "Embarked")
+    named = with_initial(df)
+    groups = stored(passenger_groups(named), "passenger_groups")
+    mean_age = F.round(F.try_divide(F.sum("ages"), F.sum("aged")), 0)
+    means = groups.groupBy("Initial").agg(mean_age.alias("__group_mean"))
+    port = mode_value(groups, "Embarked", F.col("passengers"))
+    categories = ["Sex", "Embarked", "Initial"]
+    index = stored(frequency_index(fill_with_mode(groups, "Embarked", port), categories, F.col("passengers")),
+                   "passenger_category_index")
+    base = fill_with_mode(impute_by_group_mean(named, "Initial", "Age", means=means), "Embarked", port)
     base = base.withColumns({
         "Family_Size": F.col("SibSp") + F.col("Parch"),
         "Alone": indicator((F.col("SibSp") + F.col("Parch")) == 0),
     })
-    index = frequency_index(base, ["Sex", "Embarked", "Initial"])
-    for c in ["Sex", "Embarked", "Initial"]:
+    for c in categories:
         base = attach_index(base, c, index, f"{c}_index")
     parts = [F.col(c).cast("double") for c in FEATURE_NAMES]
     any_null = F.lit(False)
@@ -257,16 +269,6 @@ FROM s
 """
 
 
-def area_under_roc(df: DataFrame, score: str, label: str) -> float:
-    """Exact ROC area of ``score`` against a 0/1 ``label``, equal scores
-    counting one half (no binning). MLlib sorts and sums the curve in
-    parallel; only the area comes back."""
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0
-    )
-    return evaluator.evaluate(df.select(F.col(score).cast("double"), F.col(label).cast("double")))
-
-
 def fare_survival_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC area of fare as a survival score, with class counts."""
     rows = read_passengers(spark, tables_dir).where(F.col("Fare").isNotNull())
@@ -275,5 +277,5 @@ def fare_survival_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("Survived") == 0, 1)).alias("negatives"),
     )
     first = counts.first()
-    auc = area_under_roc(rows, "Fare", "Survived") if first["positives"] and first["negatives"] else None
+    auc = roc_auc(rows, "Fare", "Survived") if first["positives"] and first["negatives"] else None
     return counts.select(F.lit(auc).cast("double").alias("auc"), "positives", "negatives")

@@ -126,3 +126,13 @@ def test_hour_function_is_callable_from_sql(spark):
     name = register_hour_function(spark)
     got = spark.sql(f"SELECT {name}(CAST(id AS BIGINT) * 3600000 + 5) AS h FROM range(30)").agg(F.max("h")).first()[0]
     assert got == 23
+
+
+def test_sql_answers_equal_job_answers(spark, tables_dir):
+    out = L.listen_log_sql_views(spark, tables_dir)
+    assert_same_rows(out, duck_rows(tables_dir, L.SQL_VIEW_ANSWERS_SQL))
+    assert out.where(~F.col("sql_value").eqNullSafe(F.col("job_value"))).count() == 0
+
+
+def test_user_functions_see_the_stored_values(spark, odd_dir):
+    assert_same_rows(L.listen_log_user_functions(spark, odd_dir), duck_rows(odd_dir, L.USER_FUNCTIONS_SQL))

@@ -62,3 +62,16 @@ def test_hot_user_windows_are_split_by_time_chunk(spark, tables_dir):
     windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
     # the row-level window is partitioned by (user, chunk), never by user alone
     assert any("__chunk" in w.split("], [")[-2] for w in windows)
+
+
+def test_passengers_are_not_shuffled_for_their_features(spark, tables_dir):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # less than the passengers, more than their groups
+    try:
+        df = PS.build_features(PS.read_passengers(spark, tables_dir))
+        df.collect()
+        plans = df._jdf.queryExecution().executedPlan().toString()  # the first plan and the final one
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plans
+    assert "SortMergeJoin" not in plans and "ShuffledHashJoin" not in plans
