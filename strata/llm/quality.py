@@ -3,7 +3,7 @@
 The features of a text are its byte n-grams, present or not. Each is scaled by how much
 more often good texts have it than bad ones (the log-count ratio of the two classes), and a
 linear hinge-loss model is fitted on the scaled features by dual coordinate descent.
-Counts cover every labelled row; the descent sees a bounded sample of them, chosen by hash.
+The model learns from a bounded number of labelled rows, chosen by a hash of their ids, so no text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -119,21 +119,25 @@ def _fit(counts: np.ndarray, totals: np.ndarray, rows: list[np.ndarray], good: n
 
 def fit_quality_model(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-    sample_rows: int = 8_000, epochs: int = 6, cost: float = 1.0,
+    taught_rows: int = 200_000, sample_rows: int = 8_000, epochs: int = 6, cost: float = 1.0,
 ) -> QualityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks 1 (good) or 0 (bad).
 
-    Class counts of the n-grams cover all labelled rows. At most ``sample_rows`` of them, those
-    with the lowest hash of their id, take part in the descent, in one task. Rows without an id or a label are not used.
+    Class counts of the n-grams come from all labelled rows, or from about ``taught_rows`` of them where there are
+    more. At most ``sample_rows`` of those take part in the descent, in one task. Both samples are the rows with
+    the lowest hashes of their ids. Rows without an id or a label are not used; repeated labels count once.
     Without any labels every text scores 0.5; with one class, all texts score as that class.
     """
     spark = docs.sparkSession
-    marked = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good"),
-                            F.xxhash64(F.col(id_col)).alias("place"))
-              .where("id is not null and good in (0, 1)"))
-    last = marked.select("place").orderBy("place").limit(sample_rows).agg(F.max("place")).first()[0]
+    marked = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good"))
+              .where("id is not null and good in (0, 1)").distinct().withColumn("place", F.xxhash64("id")))
+    hashes = (1 << 64) - 1
+    highest = min(hashes, hashes * taught_rows // max(1, marked.count())) - (1 << 63)
+    taught = marked.where(F.col("place") <= F.lit(highest))
+    last = taught.select("place").orderBy("place").limit(sample_rows).agg(F.max("place")).first()[0]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    learned = texts.join(marked, "id").select("text", "good", (F.col("place") <= F.lit(last)).alias("chosen"), "place")
+    # About taught_rows short rows, however many labels there are: small enough to send to every executor.
+    learned = texts.join(F.broadcast(taught), "id").select("text", "good", (F.col("place") <= F.lit(last)).alias("chosen"), "place")
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, counts, totals = _Features(), np.zeros((2, FEATURES), np.int64), np.zeros(2, np.int64)

@@ -120,6 +120,10 @@ def test_quality_model_tells_shouting_from_prose(spark):
     scores = {r.doc.doc_id: r.score for r in score_quality(docs, fit_quality_model(docs, labels)).collect()}
     assert all((scores[i] >= 0.3) == (i % 3 > 0) for i in range(200, 300))
     assert len(scores) == 302 and all(0 <= s <= 1 for s in scores.values())
+    # A model of about half of the labels, each given twice, still tells them apart.
+    few = fit_quality_model(docs, labels.unionAll(labels), taught_rows=100)
+    right = [(r.score >= 0.3) == (r.doc.doc_id % 3 > 0) for r in score_quality(docs.where("doc_id between 200 and 299"), few).collect()]
+    assert len(right) == 100 and sum(right) >= 95
     untaught = fit_quality_model(docs, labels.limit(0))
     assert {r.score for r in score_quality(docs, untaught).collect()} == {0.5}
 
