@@ -175,7 +175,8 @@ def mix_sources(
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col(source_col).cast("string").alias("source"),
                        count_words(text).alias("size"), place.alias("place"))
     facts = checkpointed(rows.select("source", "size", "place"))
-    cells = facts.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n"))
+    # Kept, so that no Newton step goes back to the documents.
+    cells = checkpointed(facts.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")))
     targets = checkpointed(source_targets(facts.groupBy("source").agg(F.sum("size").alias("source_size")), weights))
     copies = whole_copies(cells, balanced_tilts(cells, targets.where("source_size > 0")))
     planned = _by_cell(rows, _places(facts, copies), "left")
