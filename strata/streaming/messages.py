@@ -31,7 +31,8 @@ def spam_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spam scores of the messages that the filter was not fitted on (msg_id % 5 = 4), read as a stream."""
     folder = fresh_dir(spark, "spam_stream")
     save_spam_filter(read_messages(spark, tables_dir), f"{folder}/filter")
-    arriving = spark.readStream.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "messages"))
+    # As a pattern, the path may name a single file; a plain one has to be a folder.
+    arriving = spark.readStream.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "{messages}"))
     score_messages(arriving.where("msg_id % 5 = 4"), f"{folder}/filter", f"{folder}/scores",
                    f"{folder}/checkpoint").awaitTermination()
     return spark.read.schema(SCORE_SCHEMA).parquet(f"{folder}/scores")
