@@ -3,7 +3,8 @@
 Lines are parsed by a tree of fixed depth: first by their number of tokens, then by their
 leading tokens, where tokens with digits count as variable. The lines of a leaf are grouped
 by template: a line joins the template it agrees with in most places, and places where the
-two differ become variable. A template seen in enough documents is boilerplate.
+two differ become variable. A template seen in enough documents is boilerplate. A line whose
+tokens all have digits has no fixed word to know it by, so only its exact repeats count.
 
 Copies of one text count as one document, so that a mirrored article keeps its lines; one
 document, the first, keeps the lines of each template, so that no content is lost.
@@ -37,6 +38,15 @@ def masked_tokens(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.where(tokens == variable, VARIABLE, tokens), bounds
 
 
+def _sequence_hashes(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hash of the token sequence of every line."""
+    sizes = np.diff(bounds)
+    weights = mix(np.arange(1, int(sizes.max(initial=0)) + 1, dtype=np.uint64)) | np.uint64(1)
+    spots = np.arange(len(tokens)) - np.repeat(bounds[:-1], sizes)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(tokens * weights[spots], dtype=np.uint64)])
+    return sums[bounds[1:]] - sums[bounds[:-1]]
+
+
 def _parsed(min_tokens: int):
     """Lines of each text with enough tokens, as (place, leaf, line hash, token hashes).
 
@@ -56,10 +66,10 @@ def _parsed(min_tokens: int):
         leaf = mix(sizes[kept].astype(np.uint64))
         for k in range(LEADING_TOKENS):
             leaf = mix(leaf ^ np.where(k < sizes[kept], padded[bounds[:-1][kept] + k], np.uint64(0)))
-        weights = mix(np.arange(1, int(sizes.max(initial=0)) + 1, dtype=np.uint64)) | np.uint64(1)
-        spots = np.arange(len(tokens)) - np.repeat(bounds[:-1], sizes)
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(tokens * weights[spots], dtype=np.uint64)])
-        line = mix(sums[bounds[1:][kept]] - sums[bounds[:-1][kept]] + leaf)
+        words = np.concatenate([[0], np.cumsum(tokens != VARIABLE)])[bounds]
+        bare = np.flatnonzero(words[1:][kept] == words[:-1][kept])
+        leaf[bare] = mix(_sequence_hashes(*word_hashes(flat.take(pa.array(kept[bare])), fold_case=False)) ^ leaf[bare])
+        line = mix(_sequence_hashes(tokens, bounds)[kept] + leaf)
         short = (tokens >> np.uint64(32)).astype(np.uint32)
         own = [short[a:b].tobytes() for a, b in zip(bounds[:-1][kept], bounds[1:][kept], strict=True)]
         values = pa.StructArray.from_arrays(
@@ -97,7 +107,7 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_recurring_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = 3, min_tokens: int = 4,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = 3, min_tokens: int = 1,
     keep_first: bool = True, keep: list[str] | None = None,
 ) -> DataFrame:
     """(doc, text, n_lines, n_dropped) for every row: the text without the lines of recurring templates.

@@ -204,10 +204,16 @@ def test_recurring_lines_go_and_others_stay(spark):
     texts = [f"{own[i]}\nposted by the editors on day {i} of May\nshort" for i in range(6)] + [own[6], own[6], own[6], None, ""]
     found = {r.doc.doc_id: r for r in drop_recurring_lines(table(spark, texts)).collect()}
     assert found[0].text == texts[0]
-    assert all(found[i].text == f"{own[i]}\nshort" and found[i].n_dropped == 1 for i in range(1, 6))
+    assert all(found[i].text == own[i] and found[i].n_dropped == 2 for i in range(1, 6))
     assert [found[i].text for i in range(6, 11)] == texts[6:]
 
 
+def test_short_lines_go_when_they_recur_and_numbers_only_when_equal(spark):
+    texts = [f"All rights reserved.\nPage {i}\n{i} {i + 1}\n7 7\nnote {'abcd'[i]}" for i in range(4)]
+    found = drop_recurring_lines(table(spark, texts)).orderBy("doc.doc_id").collect()
+    assert [r.text for r in found] == [texts[0], *[f"{i} {i + 1}\nnote {'abcd'[i]}" for i in range(1, 4)]]
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = "<title>A &amp; B</title><script>x<y</script><p>Hello<br>w&ouml;rld <a href='/n'>next</a><!-- no --><style>open"
     assert plain_text(page) == "A & B\nHello\nwörld next"
