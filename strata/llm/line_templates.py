@@ -2,8 +2,8 @@
 
 Lines are parsed by a tree of fixed depth: first by their number of tokens, then by their
 leading tokens, where tokens with digits count as variable. The lines of a leaf are grouped
-by template: a line joins the template it agrees with in most places, and places where the
-two differ become variable. A template seen in enough documents is boilerplate. A line whose
+by template: a line joins the template it agrees with in most places after the leading ones,
+which all lines of a leaf share, and places where the two differ become variable. A template seen in enough documents is boilerplate. A line whose
 tokens all have digits has no fixed word to know it by, so only its exact repeats count.
 
 Copies of one text count as one document, so that a mirrored article keeps its lines; one
@@ -94,7 +94,9 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokens = np.frombuffer(data, np.uint32)
             if leaves[i] != leaf:
                 leaf, templates, names = leaves[i], np.empty((0, len(tokens)), np.uint32), []
-            agree = ((templates == tokens).mean(axis=1)) if names else np.zeros(1)
+            # The leaf fixes the leading tokens, so only the others can tell its lines apart.
+            others = tokens[LEADING_TOKENS:]
+            agree = (templates[:, LEADING_TOKENS:] == others).mean(axis=1) if names and len(others) else np.ones(1)
             best = int(agree.argmax())
             if names and agree[best] >= LEAST_AGREEMENT:
                 templates[best] = np.where(templates[best] == tokens, tokens, np.uint32(0))

@@ -214,6 +214,13 @@ def test_short_lines_go_when_they_recur_and_numbers_only_when_equal(spark):
     assert [r.text for r in found] == [texts[0], *[f"{i} {i + 1}\nnote {'abcd'[i]}" for i in range(1, 4)]]
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    ends = ["Red.", "Green.", "Blue.", "Grey."]
+    texts = [f"It was the {e}\nIt was the {e} {e}\nIt was the {e} Fin {e}\nIt was the same {i}" for i, e in enumerate(ends)]
+    found = drop_recurring_lines(table(spark, texts)).orderBy("doc.doc_id").collect()
+    assert [r.text for r in found] == [texts[0], *[t.rsplit("\n", 1)[0] for t in texts[1:]]]
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = "<title>A &amp; B</title><script>x<y</script><p>Hello<br>w&ouml;rld <a href='/n'>next</a><!-- no --><style>open"
     assert plain_text(page) == "A & B\nHello\nwörld next"
