@@ -81,15 +81,15 @@ def _parsed(min_tokens: int):
     return parse
 
 
-def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give every distinct line of a leaf its template; leaves come one after another.
+def _grouped(batches: Iterator[pa.RecordBatch], long_line: int) -> Iterator[pa.RecordBatch]:
+    """Give every distinct line of a leaf its template, and whether it is long; leaves come one after another.
 
     Only templates are held, not lines. The first line of a template names it.
     """
     leaf, templates, names = None, np.empty((0, 0), np.uint32), []
     for batch in batches:
         leaves, lines = np.asarray(batch.column(0)), np.asarray(batch.column(1))
-        found = np.empty(len(batch), np.int64)
+        found, long = np.empty(len(batch), np.int64), np.empty(len(batch), bool)
         for i, data in enumerate(batch.column(2).to_pylist()):
             tokens = np.frombuffer(data, np.uint32)
             if leaves[i] != leaf:
@@ -104,17 +104,18 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 best = len(names)
                 templates = np.concatenate([templates, tokens[None]])
                 names.append(lines[i])
-            found[i] = names[best]
-        yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found)], names=["line", "template"])
+            found[i], long[i] = names[best], len(tokens) >= long_line
+        yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found), pa.array(long)], names=["line", "template", "long"])
 
 
 def drop_recurring_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_documents: int = 3, min_tokens: int = 1,
-    keep_first: bool = True, keep: list[str] | None = None,
+    keep_first: bool = True, keep: list[str] | None = None, long_line: int = 50,
 ) -> DataFrame:
     """(doc, text, n_lines, n_dropped) for every row: the text without the lines of recurring templates.
 
-    A template recurs when at least ``min_documents`` different texts have it. With ``keep_first``
+    A template recurs when at least ``min_documents`` different texts have it; two suffice for lines of
+    ``long_line`` tokens or more, which no two texts share by chance. With ``keep_first``
     the document with the smallest id (null last) keeps its lines. Lines of fewer than
     ``min_tokens`` tokens stay. A null text stays null with no lines, an empty one has one line.
     ``doc`` is a struct of the kept columns, so no name can clash.
@@ -129,18 +130,22 @@ def drop_recurring_lines(
     lines = spark.read.parquet(folder)
     # Only leaves that enough texts reach can hold a recurring template. The least and the greatest
     # text of a leaf tell most of the others apart before texts are counted.
-    reached = (lines.select("leaf", "text_key").groupBy("leaf")
-               .agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a <> b").select("leaf"))
-    shared = lines.select("leaf", "line", "text_key").join(reached, "leaf")
-    busy = shared.select("leaf", "text_key").distinct().groupBy("leaf").count().where(F.col("count") >= min_documents)
+    is_long = F.octet_length("tokens") >= long_line * np.dtype(np.uint32).itemsize
+    reached = (lines.select("leaf", "text_key", is_long.alias("long")).groupBy("leaf")
+               .agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"), F.first("long").alias("long"))
+               .where("a <> b").select("leaf", "long"))
+    enough = F.when(F.col("long"), min(2, min_documents)).otherwise(min_documents)
+    shared = lines.select("leaf", "text_key").join(reached, "leaf")
+    busy = shared.distinct().groupBy("leaf", "long").count().where(F.col("count") >= enough)
     distinct = (lines.join(busy.select("leaf"), "leaf").groupBy("leaf", "line").agg(F.min("tokens").alias("tokens")))
     templates = checkpointed(distinct.select("leaf", "line", "tokens").repartition("leaf")
-                             .sortWithinPartitions("leaf", "line").mapInArrow(_grouped, "line long, template long"))
+                             .sortWithinPartitions("leaf", "line").mapInArrow(
+                                 lambda batches: _grouped(batches, long_line), "line long, template long, long boolean"))
     seen = lines.select("id", "text_key", "line", "place").join(templates, "line")
-    by_text = seen.groupBy("template", "text_key").agg(F.min("id").alias("id"))
-    recurring = by_text.groupBy("template").agg(
+    by_text = seen.groupBy("template", "long", "text_key").agg(F.min("id").alias("id"))
+    recurring = by_text.groupBy("template", "long").agg(
         F.count("*").alias("texts"), F.min("id").alias("first_id"), F.min("text_key").alias("first_key"))
-    recurring = recurring.where(F.col("texts") >= min_documents)
+    recurring = recurring.where(F.col("texts") >= enough).drop("long")
     drops = seen.join(recurring, "template")
     if keep_first:
         first = F.when(F.col("first_id").isNull(), F.col("text_key") == F.col("first_key")).otherwise(

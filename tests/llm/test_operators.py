@@ -221,6 +221,14 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert [r.text for r in found] == [texts[0], *[t.rsplit("\n", 1)[0] for t in texts[1:]]]
 
 
+def test_long_line_recurs_from_two_texts_on(spark):
+    rng = random.Random(6)
+    passage, pair = words(rng, 60), words(rng, 20)
+    texts = [f"{words(rng, 9)}\n{passage}\n{pair}" for _ in range(2)]
+    found = drop_recurring_lines(table(spark, texts)).orderBy("doc.doc_id").collect()
+    assert [r.text for r in found] == [texts[0], texts[1].replace(f"{passage}\n", "")]
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = "<title>A &amp; B</title><script>x<y</script><p>Hello<br>w&ouml;rld <a href='/n'>next</a><!-- no --><style>open"
     assert plain_text(page) == "A & B\nHello\nwörld next"
