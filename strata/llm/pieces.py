@@ -35,7 +35,10 @@ class PieceEncoder:
         self._known: dict[str, bytes] = {}
         self.vocabulary = self._tokenizer.get_vocab_size()
         # Byte-level vocabularies write a space as this letter: a token that begins with it begins a piece.
-        self._opens = np.array([(self._tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(self.vocabulary)])
+        names = [self._tokenizer.id_to_token(i) or "" for i in range(self.vocabulary)]
+        self._opens = np.array([name.startswith("\u0120") for name in names])
+        # Other vocabularies mark the token that ends a word.
+        self._closes = np.array([name.endswith("</w>") for name in names])
 
     def pieces(self, texts: list[str]) -> list[list[str]]:
         """Texts cut into pieces; every piece but a text's first has lost the space before it."""
@@ -66,9 +69,28 @@ class PieceEncoder:
         data, ends = ids.tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(ids)]
         return [data[a:b] for a, b in zip((4 * starts).tolist(), ends, strict=True)]
 
+    def word_sizes(self, words: list[str]) -> list[int]:
+        """Tokens of each text that is a space and Latin letters, encoded many at a time."""
+        sizes = []
+        for at in range(0, len(words), 2000):
+            some = words[at : at + 2000]
+            ids = np.array(self.encodings(["".join(some)])[0].ids)
+            closes = self._closes[ids]
+            starts = np.flatnonzero(np.concatenate([[True], closes[:-1]]) if closes.any() else self._opens[ids])
+            found = np.diff(starts, append=len(ids)).tolist()
+            sizes += found if len(found) == len(some) and starts[0] == 0 else map(len, self.encodings(some))
+        return sizes
+
+    def encodings(self, texts: list[str]) -> list:
+        """The library's encodings of whole texts, without character offsets."""
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
+    def encoding(self, text: str):
+        """The library's encoding of one text, with character offsets."""
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in self.encodings(texts)]
 
 
 @lru_cache(maxsize=2)

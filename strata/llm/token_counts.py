@@ -1,13 +1,15 @@
 """Exact token counts of every prefix of a text.
 
-The count of a prefix is the count of the prefix one piece shorter plus that piece's tokens:
-a dynamic programme over the pieces of a text (see ``pieces``), with no second encoding.
-The stored counts answer how many tokens a truncated text has and where a text must end to
-stay within a budget.
+The count of a prefix is the count of the whole pieces in it plus that of the piece it ends in:
+a dynamic programme over the pieces of a text, whose own prefixes are counted once and remembered. Only the places where the count changes are stored. They answer how many
+tokens a truncated text has and where a text must end to stay within a budget.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -16,30 +18,112 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import annotate
-from strata.llm.pieces import piece_encoder
+from strata.llm.pieces import REMEMBERED, piece_encoder
+
+# Where the supported tokenizers always begin a new word: at white space after a visible character
+# and at a punctuation mark after a letter or digit.
+CUT = re.compile(r"(?=[ \n])(?<=\S)|(?=[.,;:!?$%&#@*+=/()-])(?<=[^\W_])")
+# Longer than special tokens, so that none reaches from before a window to the end of a text.
+WINDOW = 64
+
+
+class PrefixCounter:
+    """Where the token count of a text's prefixes changes, as (characters, tokens) pairs of 32-bit integers.
+
+    The last pair is that of the whole text.
+    """
+
+    def __init__(self, path: str) -> None:
+        self._encoder = piece_encoder(path)
+        self._known: dict[str, bytes] = {}
+        self._sizes: dict[str, int] = {}
+
+    def steps(self, texts: list[str]) -> tuple[list[int], list[bytes]]:
+        """Number of pieces of each text, and the steps of all pieces in order."""
+        cut = [CUT.split(text) for text in texts]
+        used = set(chain.from_iterable(cut))
+        wanted = list(used.difference(self._known))
+        if len(self._known) + len(wanted) > REMEMBERED:
+            self._known = {piece: self._known[piece] for piece in used.intersection(self._known)}
+        self._known.update(zip(wanted, self._fresh(wanted), strict=True))
+        return [len(parts) for parts in cut], [*map(self._known.__getitem__, chain.from_iterable(cut))]
+
+    def _fresh(self, texts: list[str]) -> Iterable[bytes]:
+        prefixes = {t[:i] for t in texts if len(t) <= WINDOW for i in range(1, len(t) + 1)}
+        new = list(prefixes.difference(self._sizes))
+        if len(self._sizes) + len(new) > REMEMBERED:
+            self._sizes = {p: self._sizes[p] for p in prefixes.intersection(self._sizes)}
+        words = [p for p in new if p[0] == " " and p[1:].isalpha() and max(p) < "\u0250"]
+        self._sizes.update(zip(words, self._encoder.word_sizes(words), strict=True))
+        others = [p for p in new if p not in self._sizes]
+        self._sizes.update(zip(others, map(len, self._encoder.encodings(others)), strict=True))
+        size = self._sizes.__getitem__
+        for text in texts:
+            counts = [size(text[:i]) for i in range(1, len(text) + 1)] if len(text) <= WINDOW else self._long(text)
+            steps, last = [], 0
+            for i, count in enumerate(counts, 1):
+                if count != last:
+                    steps += (i, count)
+                    last = count
+            if not steps or steps[-2] != len(text):
+                steps += (len(text), last)
+            yield np.array(steps, np.int32).tobytes()
+
+    def _long(self, text: str) -> list[int]:
+        """Tokens of every prefix of a long text, each encoded from a token shortly before its end.
+
+        Pair merges that agree with an earlier encoding on that token agree on all before it;
+        a prefix that does not is encoded from the start.
+        """
+        counts, at, before, opening = [], 0, 0, None
+        for low in range(0, len(text), WINDOW):
+            ends = range(low + 1, min(low + WINDOW, len(text)) + 1)
+            agrees = True
+            for end, found in zip(ends, self._encoder.encodings([text[at:end] for end in ends]), strict=True):
+                agrees = opening is None or found.ids[:1] == [opening]
+                counts.append(before + len(found) if agrees else len(self._encoder.encodings([text[:end]])[0]))
+            if not agrees:
+                continue
+            whole = self._encoder.encoding(text[at : ends[-1]])
+            spans, ids, limit = whole.offsets, whole.ids, ends[-1] - at - WINDOW
+            if limit > 0 and (not spans or spans[-1][1] <= limit):
+                # Only white space without tokens follows.
+                at, before, opening = at + limit, before + len(ids), None
+                continue
+            for i in range(len(ids) - 1, 0, -1):
+                if spans[i - 1][1] <= spans[i][0] <= limit:
+                    at, before, opening = at + spans[i][0], before + i, ids[i]
+                    break
+        return counts
+
+
+@lru_cache(maxsize=2)
+def _prefix_counter(path: str) -> PrefixCounter:
+    """One counter for each worker process, so that pieces stay known between tasks."""
+    return PrefixCounter(path)
 
 
 def _prefix_counts(tokenizer_file: str):
-    encoder = piece_encoder(tokenizer_file)
+    counter = _prefix_counter(tokenizer_file)
 
     def count(texts: pa.Array) -> pa.Array:
-        cut = encoder.pieces([t or "" for t in texts.to_pylist()])
-        known, firsts = encoder.learn(cut)
-        sizes = np.fromiter(map(len, cut), np.int64, len(cut))
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
-        flat = list(chain.from_iterable(cut))
-        tokens = np.fromiter(map(len, map(known.get, flat, [b""] * len(flat))), np.int64, len(flat)) // 4
-        tokens[starts] = [len(x) // 4 for x in firsts]
-        chars = np.fromiter(map(len, flat), np.int64, len(flat)) + 1
-        chars[starts] -= 1
-        prefixes = []
-        for steps in (chars, tokens):
-            sums = np.cumsum(steps)
-            before = np.repeat(sums[starts] - steps[starts], sizes)
-            prefixes.append(pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(sums - before, pa.int32())))
-        return pa.StructArray.from_arrays(prefixes, names=["chars", "tokens"])
+        pieces, steps = counter.steps([t or "" for t in texts.to_pylist()])
+        sizes = np.fromiter(map(len, steps), np.int64, len(steps)) // 8
+        pairs = np.frombuffer(b"".join(steps), np.int32).reshape(-1, 2).astype(np.int64)
+        ends = np.cumsum(pieces)
+        lasts = np.cumsum(sizes)[ends - 1] - 1
+        totals = pairs[np.cumsum(sizes) - 1]
+        before = np.cumsum(totals, axis=0) - totals
+        before -= np.repeat(before[ends - pieces], pieces, axis=0)
+        pairs += np.repeat(before, sizes, axis=0)
+        # A piece's last pair stays only where the count changes there or the text ends.
+        previous = np.concatenate([[0], pairs[:-1, 1]])
+        previous[lasts[:-1] + 1] = 0
+        kept = pairs[:, 1] != previous
+        kept[lasts] = True
+        bounds = pa.array(np.concatenate([[0], np.cumsum(kept)[lasts]]), pa.int32())
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(bounds, pa.array(pairs[kept, k], pa.int32())) for k in (0, 1)], names=["chars", "tokens"])
 
     return count
 
@@ -49,9 +133,9 @@ def prefix_token_counts(
 ) -> DataFrame:
     """(doc, prefixes) for every row, with ``doc`` a struct of the kept columns.
 
-    ``prefixes.chars[i]`` is the length in characters of the i-th prefix, which ends before a
-    single space or at the end of the text; ``prefixes.tokens[i]`` is its exact token count, as
-    the tokenizers library gives it without added special tokens. Special strings inside a
+    From ``prefixes.chars[i]`` characters on, up to the next entry, prefixes have exactly
+    ``prefixes.tokens[i]`` tokens, as the tokenizers library gives them without added special
+    tokens; shorter ones than the first entry have none. The last entry is the whole text. Special strings inside a
     text count as that library's default has them. A null text is read as empty: one prefix
     of no characters and no tokens. Texts are never cut short.
     """
@@ -66,12 +150,15 @@ def token_total(prefixes: Column) -> Column:
 
 
 def tokens_within(prefixes: Column, chars: Column) -> Column:
-    """Tokens of the longest stored prefix of at most so many characters."""
+    """Tokens of the text cut after so many characters."""
     fits = F.size(F.filter(prefixes["chars"], lambda x: x <= chars))
     return F.when(fits > 0, F.get(prefixes["tokens"], fits - 1)).otherwise(0)
 
 
 def chars_within_budget(prefixes: Column, budget: int) -> Column:
-    """Characters of the longest stored prefix of at most ``budget`` tokens."""
-    fits = F.size(F.filter(prefixes["tokens"], lambda x: x <= budget))
-    return F.when(fits > 0, F.get(prefixes["chars"], fits - 1)).otherwise(0)
+    """Characters of the longest prefix of at most ``budget`` tokens.
+
+    A longer prefix can have fewer tokens, so the last entry within the budget counts.
+    """
+    last = F.coalesce(F.array_max(F.transform(prefixes["tokens"], lambda x, i: F.when(x <= budget, i))), F.lit(-1))
+    return F.coalesce(F.get(prefixes["chars"], last + 1) - 1, F.element_at(prefixes["chars"], -1))

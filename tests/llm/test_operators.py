@@ -155,6 +155,21 @@ def test_prefix_counts_equal_fresh_encodings(spark, tokenizer_dir):
         assert len(direct_ids(path, [(r.text or "")[: r.cut]])[0]) <= 20 and r.early <= r.n
 
 
+def test_every_prefix_has_its_exact_count(spark, tokenizer_dir):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("的一是不了人我在有他这为之大来以个中上们，。", k=200)), "function(a,b){return a+b;}" * 8,
+             "".join(rng.choices("abcdefgh", k=180)), "x" + " " * 150 + "y", *odd_texts()[11:], *TRICKY]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path = os.path.join(tokenizer_dir, name)
+        prefixes = F.col("prefixes")
+        found = prefix_token_counts(table(spark, texts), path).select(
+            F.transform(F.sequence(F.lit(0), F.length("doc.text")), lambda c: tokens_within(prefixes, c)).alias("counts"),
+            chars_within_budget(prefixes, 20).alias("cut")).orderBy("doc.doc_id").collect()
+        for text, row in zip(texts, found, strict=True):
+            counts = [len(x) for x in direct_ids(path, [text[:c] for c in range(len(text) + 1)])]
+            assert row.counts == counts and row.cut == max(c for c, n in enumerate(counts) if n <= 20)
+
+
 def test_token_records_round_trip_in_any_order(spark, tokenizer_dir):
     path, texts = os.path.join(tokenizer_dir, "byte_bpe_50k.json"), odd_texts() + TRICKY
     docs, folder = table(spark, texts), fresh_dir(spark, "record_test")
