@@ -206,6 +206,14 @@ def test_neighbours_equal_brute_force_on_copies_and_odd_rows(spark):
     assert len(got) == 12 and hits >= 54
 
 
+def test_small_table_gives_all_other_rows(spark):
+    rng = random.Random(27)
+    rows = [(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(6)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "true", k=5).collect()
+    assert sorted((r.query_id, r.id) for r in found) == [(i, j) for i in range(6) for j in range(6) if i != j]
+    assert sorted((r.query_id, r["rank"]) for r in found) == [(i, n) for i in range(6) for n in range(1, 6)]
+
+
 def test_secrets_by_pattern_and_by_entropy(spark):
     texts = ["café \U0001f600 Password = 'hunter2hunter2' end", "token: token: abcdefghij", "AKIA" + "Q7" * 8, "0f" * 20,
              "key q9Zx7Lm2Vb4Nc8Rt1Yp5 here", "see internationalization_of_documents/and_their_parts", None, ""]
