@@ -22,6 +22,12 @@ BLANK_AFTER, BLANK_BEFORE = re.compile(r" \s"), re.compile(r"\s ")
 REMEMBERED = 600_000
 
 
+def space_pieces(texts: list[str]) -> list[list[str]]:
+    """Texts cut into pieces; every piece but a text's first has lost the space before it."""
+    return [CUT.split(text) if BLANK_AFTER.search(text) or BLANK_BEFORE.search(text) else text.split(" ")
+            for text in texts]
+
+
 class PieceEncoder:
     """Token ids of the pieces of texts, as little-endian unsigned 32-bit integers."""
 
@@ -42,8 +48,7 @@ class PieceEncoder:
 
     def pieces(self, texts: list[str]) -> list[list[str]]:
         """Texts cut into pieces; every piece but a text's first has lost the space before it."""
-        return [CUT.split(text) if BLANK_AFTER.search(text) or BLANK_BEFORE.search(text) else text.split(" ")
-                for text in texts]
+        return space_pieces(texts)
 
     def learn(self, cut: list[list[str]]) -> tuple[dict[str, bytes], list[bytes]]:
         """Ids of every later piece (with its space), and of each text's first piece."""

@@ -13,14 +13,21 @@ from strata.llm.line_templates import drop_recurring_lines
 from strata.llm.mixing import mix_sources
 from strata.llm.near_copies import Similarity, near_copy_components
 from strata.llm.neighbours import nearest_neighbours
+from strata.llm.pair_merges import decode_ids, encode_texts
 from strata.llm.quality import fit_quality_model, score_quality
 from strata.llm.records import read_token_records, with_corpus_starts, write_token_records
 from strata.llm.secret_scan import KINDS, find_secrets, span_list
+from strata.llm.spelling import spelling_forms
 from strata.llm.token_counts import prefix_token_counts, token_total
+from strata.llm.whitening import fit_whitening, in_steps, usable, whiten
 from strata.session import fresh_dir, load_table
 
 GOOD_FROM = 0.3
 TOKEN_LIMIT = 2048
+LETTERS = "A-Za-z\u00C0-\u00FF"
+CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+WHITENED = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+            "identity_error double")
 
 
 def held_out() -> Column:
@@ -103,3 +110,46 @@ def texts_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document's text without the lines that recur across documents."""
     docs = load_table(spark, tables_dir, "documents")
     return drop_recurring_lines(docs, keep=["doc_id"]).select("doc.doc_id", "text", "n_lines", "n_dropped")
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of at least seven letters in all documents, each with the frequent spelling it is one letter from.
+
+    One run of letters in 31, chosen by a checksum of document and run, is read with a letter
+    missing: misspellings whose right form is known.
+    """
+    runs = load_table(spark, tables_dir, "documents").select(
+        "doc_id", F.explode(F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{7,}}"), F.lit(0))).alias("run"))
+    runs = runs.select(F.translate("run", CAPITALS, SMALL).alias("run"), "doc_id")
+    chosen = runs.withColumn("sum", F.crc32(F.concat_ws(":", F.col("doc_id").cast("string"), "run")))
+    at = (F.col("sum") % F.length("run")).cast("int")
+    cut = F.concat(F.substring("run", F.lit(1), at), F.substring("run", at + 2, F.length("run")))
+    words = chosen.select(F.when(F.col("sum") % 31 == 0, cut).otherwise(F.col("run")).alias("word"))
+    counted = words.where(F.length("word") >= 7).groupBy("word").agg(F.count("*").alias("n")).where("n >= 2")
+    return spelling_forms(counted).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def pair_merge_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document, decode the ids again, and give digests of both."""
+    path = tokenizer_file("word_bpe_49k.json")
+    ids = encode_texts(load_table(spark, tables_dir, "documents"), path, keep=["doc_id"])
+    return decode_ids(ids, path).select(
+        "doc.doc.doc_id", F.size("doc.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("doc.ids", " "), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four strongest whitened components, with exact distances from the mean.
+
+    A distance beyond 64 bits is null.
+    """
+    rows = load_table(spark, tables_dir, "embeddings")
+    vectors = rows.where(usable(F.col("embedding"))).select("vec_id", in_steps(F.col("embedding")).alias("x"))
+    model = fit_whitening(vectors, "x", components=4)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    explained = F.array(*map(F.lit, model.explained.tolist()))
+    found = whiten(vectors, model, "x").select("doc.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"),
+                        F.col("deviation").try_cast("long").alias("deviation"), "whitened", F.get(explained, F.col("at")).alias("explained"),
+                        F.lit(model.identity_error).alias("identity_error"))
