@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import batched, chain, pairwise
 
@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import annotate
-from strata.llm.pieces import REMEMBERED, space_pieces
+from strata.llm.pieces import space_pieces
 
 # A letter that ends a word is a symbol of its own where the vocabulary marks word ends.
 WORD_END = 0x1000
 NEVER = 1 << 62
 DECODED_TOKENS = 1 << 18
+# How many pieces, words and neighbouring tokens a worker remembers.
+PIECES, WORDS, PAIRS = 300_000, 100_000, 300_000
 
 
 class PairMergeEncoder:
@@ -76,7 +78,7 @@ class PairMergeEncoder:
         self._automaton.make_automaton()
         self._fits: dict[tuple[int, int], bool] = {}
         self._known: dict[str, bytes] = {}
-        self._word = lru_cache(maxsize=REMEMBERED)(self.word_ids)
+        self._word = lru_cache(maxsize=WORDS)(self.word_ids)
 
     def _symbols(self, token: str) -> str:
         if self._suffix and token.endswith(self._suffix) and token != self._suffix:
@@ -111,7 +113,7 @@ class PairMergeEncoder:
             word = word[:-1] + chr(ord(word[-1]) + WORD_END)
         last = [-1] * len(word)
         fits = self._fits
-        if len(fits) > REMEMBERED:
+        if len(fits) > PAIRS:
             fits.clear()
         for end, (size, token) in self._automaton.iter(word):
             if last[end] >= 0:
@@ -167,7 +169,7 @@ class PairMergeEncoder:
         cut = space_pieces(texts)
         used = set(chain.from_iterable(parts[1:] for parts in cut))
         wanted = used.difference(self._known)
-        if len(self._known) + len(wanted) > REMEMBERED:
+        if len(self._known) + len(wanted) > PIECES:
             self._known = {piece: self._known[piece] for piece in used.intersection(self._known)}
         plain = [p for p in wanted if p.split() == [p]]
         for some in batched(plain, 500):
@@ -176,14 +178,6 @@ class PairMergeEncoder:
         known = self._known.__getitem__
         return [b"".join((self._piece(parts[0]), *map(known, parts[1:]))) for parts in cut]
 
-    def names(self) -> list[str]:
-        """The text of every id."""
-        return [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
-
-    def joined(self, tokens: list[str]) -> str:
-        """Tokens as text, by the vocabulary's own rule; without one they are joined by spaces."""
-        return self._tokenizer.decoder.decode(tokens) if self._tokenizer.decoder else " ".join(tokens)
-
 
 @lru_cache(maxsize=2)
 def pair_merge_encoder(path: str) -> PairMergeEncoder:
@@ -191,6 +185,17 @@ def pair_merge_encoder(path: str) -> PairMergeEncoder:
     return PairMergeEncoder(path)
 
 
+@lru_cache(maxsize=2)
+def token_joiner(path: str) -> Callable[[list[int | None]], str]:
+    """Gives the text of ids, by the vocabulary file's own rule; without one, tokens are joined by spaces."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    names = {i: tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())}
+    join = tokenizer.decoder.decode if tokenizer.decoder else " ".join
+    return lambda ids: join([names[i] for i in ids if i in names])
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """(doc, ids) for every row, with ``doc`` a struct of the kept columns and ``ids`` an array of ints.
 
@@ -220,16 +225,14 @@ def decode_ids(rows: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> Da
                        F.coalesce(F.col(f"`{ids_col}`").cast("array<int>"), F.array().cast("array<int>")).alias("ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = pair_merge_encoder(tokenizer_file)
-        names = encoder.names()
-        known = dict(enumerate(names))
+        text_of = token_joiner(tokenizer_file)
         for batch in batches:
             ids = batch.column(1)
             ends = ids.offsets.to_numpy() - ids.offsets[0].as_py()
             # Rows are decoded in runs of about DECODED_TOKENS, or one longer row.
             cuts = [0, *(np.flatnonzero(np.diff(ends[1:] // DECODED_TOKENS)) + 1).tolist(), len(batch)]
             for a, b in pairwise(cuts):
-                texts = [encoder.joined([known[i] for i in row if i in known]) for row in ids.slice(a, b - a).to_pylist()]
+                texts = [text_of(row) for row in ids.slice(a, b - a).to_pylist()]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(texts, pa.string())],
                                                  names=["doc", "text"])
 
