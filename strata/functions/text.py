@@ -37,11 +37,13 @@ def split_keep_empty(text: str | Column, separator_regex: str = " ") -> Column:
 def lower_words(text: str | Column) -> Column:
     """Lower-case and split at each single whitespace character.
 
-    Leading and inner empty words are kept and trailing ones dropped; NULL text
-    gives NULL.
+    Leading and inner empty words are kept and trailing ones dropped, so white
+    space alone gives no words. An empty text holds nothing to split: it is one
+    empty word. NULL text gives NULL.
     """
     trimmed = F.rtrim(F.lower(_col(text)), F.lit(" \t\n\x0b\f\r"))
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\s", -1))
+    blank = (trimmed == "") & (_col(text) != "")
+    return F.when(blank, F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\s", -1))
 
 
 def first_title(name: str | Column) -> Column:

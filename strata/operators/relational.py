@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import stored
+
 
 def equi_join(left: DataFrame, right: DataFrame, key: str, how: str, columns: Sequence[str]) -> DataFrame:
     """Single-key equi-join under SQL equality (NULL keys never match).
@@ -141,3 +143,36 @@ def pivot_count(df: DataFrame, key: str, pivot_col: str, values: Sequence, names
     """Row counts per key and pivot value; empty cells are NULL, not 0."""
     out = df.groupBy(key).pivot(pivot_col, list(values)).count()
     return out.toDF(key, *names)
+
+
+def ordered_lists(df: DataFrame, by: list[str], order: list[str], columns: list[str], name: str) -> DataFrame:
+    """One row per ``by`` with an array of all its rows, as structs of ``columns`` in ``order``.
+
+    Choose ``by`` so that a list has a natural bound, such as a month of one customer: a list is
+    one value and lives in one task."""
+    entry = F.struct(F.struct(*order).alias("at"), F.struct(*columns).alias("row"))
+    listed = F.transform(F.sort_array(F.collect_list(entry)), lambda e: e["row"])
+    return df.groupBy(*by).agg(listed.alias(name))
+
+
+def positions(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add each row's place (from 1) in a total order of all rows.
+
+    Rows are dealt into ranges of the order and stored; places within a range start after the
+    counts of the ranges before it. No task sees more than its range."""
+    dealt = stored(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()), "ranges")
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range.
+    sizes = dealt.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
+    starts = sizes.select("__range", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__start"))
+    place = F.row_number().over(Window.partitionBy("__range").orderBy(*order))
+    return dealt.withColumn("__place", place).join(starts, "__range").select(
+        *df.columns, (F.col("__start") + F.col("__place")).alias(name))
+
+
+def near_equal_group(position: Column, rows: int, groups: int) -> Column:
+    """Group (from 1) of a position when ``rows`` are cut into groups whose sizes differ by at most one, larger first."""
+    size, larger = divmod(rows, groups)
+    split = larger * (size + 1)
+    return F.when(position <= split, F.ceil(position / (size + 1))).otherwise(
+        larger + F.ceil((position - split) / max(size, 1))).cast("int")

@@ -198,3 +198,23 @@ def moving_day_stats(
         F.when(F.col("__nm") > 0, F.col("__sm").cast("double") / F.col("__nm").cast("double")).alias(mean_col),
         F.when(F.col("__ns") >= 2, F.sqrt(F.greatest(variance, F.lit(0.0)))).alias(spread_col),
     )
+
+
+def latest_at_or_before(
+    df: DataFrame, key: str, time: str, value: str, name: str, chunk_width: int = 86_400_000
+) -> DataFrame:
+    """Add to every row the struct (``time``, ``value``) of the key's latest row that has a value, at or before it.
+
+    Of values at one time the greatest counts; NULL where none came before. A window runs over
+    one chunk of time only, and what earlier chunks leave behind is carried over one row a
+    chunk, so a busy key is spread over as many tasks as it has chunks.
+    """
+    held = F.when(F.col(value).isNotNull(), F.struct(F.col(time), F.col(value)))
+    rows = df.withColumn("__chunk", F.floor(F.col(time) / chunk_width)).withColumn("__held", held)
+    lasts = rows.groupBy(key, "__chunk").agg(F.max("__held").alias("__last"))
+    earlier = Window.partitionBy(key).orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = lasts.select(key, "__chunk", F.last("__last", ignorenulls=True).over(earlier).alias("__carried"))
+    so_far = Window.partitionBy(key, "__chunk").orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = rows.withColumn("__inside", F.max("__held").over(so_far))
+    return inside.join(carried, [key, "__chunk"]).select(
+        *df.columns, F.coalesce("__inside", "__carried").alias(name))

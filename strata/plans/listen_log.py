@@ -37,6 +37,7 @@ TABLE = "listen_log"
 PLAY = "NextSong"
 HOME = "Home"
 DOWNGRADE = "Submit Downgrade"
+UPGRADE = "Submit Upgrade"
 
 # Declared schema of the raw log, used when it arrives as files.
 LISTEN_LOG_SCHEMA = (

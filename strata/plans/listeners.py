@@ -6,12 +6,15 @@ over a user's distinct weeks, never over all events of a busy account.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.time import date_from_millis
-from strata.plans.listen_log import DOWNGRADE, PLAY, known_user_events, read_log
-from strata.session import stored
+from strata.functions.time import MILLIS_PER_DAY, date_from_millis
+from strata.operators.windows import latest_at_or_before
+from strata.plans.listen_log import DOWNGRADE, PLAY, UPGRADE, known_user_events, read_log
+from strata.session import fresh_dir, stored
 
 # What makes an event; rows that agree in these are copies.
 EVENT = ["userId", "sessionId", "itemInSession", "ts", "page", "level"]
@@ -64,10 +67,16 @@ def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_retention(read_log(spark, tables_dir))
 
 
+def within_days(log: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows from ``start`` until before ``end`` (ISO dates, UTC), as a plain range of ts that reaches the scan."""
+    first, last = (int(datetime.fromisoformat(d).replace(tzinfo=UTC).timestamp()) * 1000 for d in (start, end))
+    return log.where((F.col("ts") >= F.lit(first)) & (F.col("ts") < F.lit(last)))
+
+
 def user_features(log: DataFrame, start: str, end: str) -> DataFrame:
     """One row per user with events from ``start`` until before ``end`` (ISO dates, UTC): what they did and how often."""
     day = date_from_millis("ts")
-    rows = known_user_events(log).where((day >= F.lit(start).cast("date")) & (day < F.lit(end).cast("date")))
+    rows = within_days(known_user_events(log), start, end)
 
     def events_on(page: str) -> F.Column:
         return F.count(F.when(F.col("page") == page, 1))
@@ -89,3 +98,59 @@ def user_features(log: DataFrame, start: str, end: str) -> DataFrame:
 def listener_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity features of every user over twenty days, written for churn and downgrade models."""
     return stored(user_features(read_log(spark, tables_dir), FEATURES_FROM, FEATURES_TO), "listener_features")
+
+
+PLAYS_AFTER_CHANGE_SQL = f"""
+WITH e AS (SELECT DISTINCT userId, sessionId, itemInSession, ts, page, level FROM listen_log WHERE {_KNOWN}),
+c AS (SELECT userId, ts, min(page) AS change FROM e WHERE page IN ('Submit Upgrade', 'Submit Downgrade') GROUP BY userId, ts),
+p AS (SELECT e.userId, c.change, (e.ts - c.ts) // 86400000 AS days_since
+      FROM e ASOF JOIN c ON e.userId = c.userId AND e.ts >= c.ts WHERE e.page = 'NextSong')
+SELECT change, CAST(days_since AS INTEGER) AS days_since, count(*) AS plays, count(DISTINCT userId) AS listeners
+FROM p GROUP BY change, days_since
+"""
+
+
+def plays_after_plan_change(log: DataFrame) -> DataFrame:
+    """Plays and listeners by the kind of the user's latest plan change and the whole days since then.
+
+    A downgrade at the very time of an upgrade counts as the later one."""
+    events = known_user_events(log).where(F.col("page").isin(PLAY, UPGRADE, DOWNGRADE)).select(*EVENT).distinct()
+    change = F.when(F.col("page") == UPGRADE, 1).when(F.col("page") == DOWNGRADE, 2)
+    matched = latest_at_or_before(events.withColumn("change", change), "userId", "ts", "change", "latest")
+    plays = matched.where((F.col("page") == PLAY) & F.col("latest").isNotNull())
+    return plays.groupBy(
+        F.when(F.col("latest.change") == 1, UPGRADE).otherwise(DOWNGRADE).alias("change"),
+        F.floor((F.col("ts") - F.col("latest.ts")) / MILLIS_PER_DAY).cast("int").alias("days_since"),
+    ).agg(F.count(F.lit(1)).alias("plays"), F.count_distinct("userId").alias("listeners"))
+
+
+def listening_after_plan_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much accounts listen in the days after they upgrade or downgrade their plan."""
+    return plays_after_plan_change(read_log(spark, tables_dir))
+
+
+def summarise_days(log: DataFrame, table: str) -> DataFrame:
+    """Write one small row for each day of plays: sketches of its listeners and of how late its rows arrived.
+
+    The sketches of any days can be merged, so longer periods never need the log again."""
+    plays = log.where((F.col("page") == PLAY) & F.col("userId").isNotNull() & (F.col("userId") != ""))
+    (plays.groupBy(date_from_millis("ts").alias("day")).agg(
+        F.hll_sketch_agg("userId", 14).alias("listeners"),
+        F.kll_sketch_agg_bigint(F.col("receivedTs") - F.col("ts"), 800).alias("delays"))
+     .write.parquet(table))
+    return log.sparkSession.read.parquet(table)
+
+
+def weekly_estimates(daily: DataFrame) -> DataFrame:
+    """Listeners and delivery delays of each week (from Monday, UTC), from daily summaries alone."""
+    weeks = daily.groupBy(F.trunc("day", "week").alias("week")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("listeners")).cast("double").alias("listeners"),
+        F.kll_merge_agg_bigint("delays").alias("delays"))
+    return weeks.select("week", "listeners",
+                        F.kll_sketch_get_quantile_bigint("delays", F.lit(0.5)).alias("delay_median"),
+                        F.kll_sketch_get_quantile_bigint("delays", F.lit(0.99)).alias("delay_p99"))
+
+
+def weekly_audience_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated listeners and delivery delays of each week, from stored daily summaries of the log."""
+    return weekly_estimates(summarise_days(read_log(spark, tables_dir), fresh_dir(spark, "daily_audience")))

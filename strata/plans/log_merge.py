@@ -1,52 +1,29 @@
-"""Incremental upsert of arriving log batches into a curated event table.
+"""Upsert arriving log batches into a curated event table.
 
 The curated table holds one row per event, identified by (sessionId,
 itemInSession). Rows compete by (receivedTs, ts, page), then by their other
-columns; keeping the greatest is associative and idempotent, so batches can
-be merged in any grouping and reapplying one changes nothing.
+columns; keeping the greatest is associative and idempotent. So each arrival
+day keeps its own winners in a partition of its own, and the table is the
+winners over all partitions: one grouped aggregate, reduced map-side.
 
-The table is merge-on-read, in plain Parquet:
-
-* applying a batch writes only that batch's winners as a delta folder, then
-  records a commit entry; its cost grows with the batch, not the table;
-* the current table is the winners over the latest base plus the deltas
-  committed after it (one grouped aggregate, reduced map-side);
-* compaction merges the deltas with each other, and rewrites the base only once
-  they hold a fair share of its rows, again committed last.
-
-A batch or compaction that fails before its commit entry leaves nothing
-visible; rerunning it overwrites its own folder. Rows with no event identity
-go to a per-batch quarantine folder.
+Applying a day again replaces its partition with the same rows, and a failed
+day leaves no partition, so a rerun resumes without loss. Rows with no event
+identity go to a quarantine table, partitioned alike.
 """
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.time import day_number_from_millis
-
-log = logging.getLogger(__name__)
+from strata.functions.time import MILLIS_PER_DAY, date_from_millis, day_number_from_millis
+from strata.plans.listen_log import read_log
+from strata.session import fresh_dir
 
 EVENT_ID = ["sessionId", "itemInSession"]
 PRECEDENCE = ["receivedTs", "ts", "page"]
-COMMIT_SCHEMA = "seq long, kind string, batch long, path string"
-DAY_MS = 86_400_000
-
-
-@dataclass
-class TableState:
-    """Committed state: sequence number, base folder, deltas after it and the
-    batches already applied."""
-
-    seq: int = 0
-    base: str | None = None
-    deltas: list[str] = field(default_factory=list)
-    applied: set[int] = field(default_factory=set)
 
 
 def winners(rows: DataFrame, key: list[str] = EVENT_ID, precedence: list[str] = PRECEDENCE) -> DataFrame:
@@ -62,119 +39,48 @@ def winners(rows: DataFrame, key: list[str] = EVENT_ID, precedence: list[str] =
     return rows.groupBy(*key).agg(best.alias("__w")).select("__w.*").select(*cols)
 
 
-def missing_id() -> F.Column:
-    return F.col("sessionId").isNull() | F.col("itemInSession").isNull()
-
-
-def read_state(spark: SparkSession, root: str) -> TableState:
-    """The committed state of the table at ``root`` (one small row per commit)."""
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/_commits").collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return TableState()
-    state = TableState()
-    for c in sorted(commits, key=lambda r: r["seq"]):
-        state.seq = c["seq"]
-        if c["kind"] == "base":
-            state.base, state.deltas = c["path"], []
-        elif c["kind"] == "merged":
-            state.deltas = [c["path"]]
-        else:
-            state.deltas.append(c["path"])
-            state.applied.add(c["batch"])
-    return state
-
-
-def _commit(spark: SparkSession, root: str, seq: int, kind: str, batch: int | None, path: str) -> None:
-    entry = spark.createDataFrame([(seq, kind, batch, path)], COMMIT_SCHEMA)
-    entry.coalesce(1).write.mode("overwrite").json(f"{root}/_commits/seq={seq}")
-
-
-def quarantine_rows(batches: DataFrame, root: str, batch_col: str = "batch") -> None:
-    """Write rows without an event identity under ``<root>/quarantine``,
-    one folder per batch; rewriting a batch replaces only its own folder."""
-    (batches.where(missing_id()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch_col).parquet(f"{root}/quarantine"))
-
-
-def apply_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
-                state: TableState | None = None) -> TableState:
-    """Add one batch to the table as a delta of its own winners; a batch
-    already applied changes nothing."""
-    state = state if state is not None else read_state(spark, root)
-    if batch_id in state.applied:
-        return state
-    path = f"{root}/deltas/batch={batch_id}"
-    winners(batch.where(~missing_id())).write.mode("overwrite").parquet(path)
-    seq = state.seq + 1
-    _commit(spark, root, seq, "delta", batch_id, path)
-    log.info("applied batch %s as commit %s", batch_id, seq)
-    return TableState(seq, state.base, state.deltas + [path], state.applied | {batch_id})
-
-
-def current_table(spark: SparkSession, state: TableState) -> DataFrame | None:
-    """Winners over the base and the deltas committed after it."""
-    parts = ([state.base] if state.base else []) + state.deltas
-    if not parts:
-        return None
-    if not state.deltas:
-        return spark.read.parquet(state.base)
-    return winners(spark.read.parquet(*parts))
-
-
-def compact_table(spark: SparkSession, root: str, state: TableState, share: float = 0.5) -> TableState:
-    """Merge the deltas into one, or into a new base once they hold ``share`` of the base's rows.
-
-    Replaced folders stay for readers of earlier commits."""
-    if not state.deltas:
-        return state
-    seq = state.seq + 1
-    deltas = spark.read.parquet(*state.deltas)
-    if state.base and deltas.count() < share * spark.read.parquet(state.base).count():
-        path = f"{root}/merged/seq={seq}"
-        winners(deltas).write.mode("overwrite").parquet(path)
-        _commit(spark, root, seq, "merged", None, path)
-        return TableState(seq, state.base, [path], state.applied)
-    path = f"{root}/base/seq={seq}"
-    current_table(spark, state).write.mode("overwrite").parquet(path)
-    _commit(spark, root, seq, "base", None, path)
-    return TableState(seq, path, [], state.applied)
-
-
-def arrival_batches(log_df: DataFrame) -> list[int]:
-    """UTC days of receivedTs present in the log, oldest first (one small
-    row per day)."""
-    days = log_df.select(day_number_from_millis("receivedTs").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in days if r["d"] is not None]
-
-
-def merge_daily_batches(spark: SparkSession, log_df: DataFrame, root: str, compact_every: int = 16) -> DataFrame:
-    """Apply the log's arrival days in order, compacting every
-    ``compact_every`` deltas, and return the curated table.
-
-    The commit log is read once; a rerun skips the days already applied."""
-    day = day_number_from_millis("receivedTs")
-    quarantine_rows(log_df.withColumn("batch", day), root)
-    state = read_state(spark, root)
-    for d in arrival_batches(log_df):
-        # a plain range on receivedTs reaches the Parquet scan, so row groups
-        # of other days are skipped when the log is stored in arrival order
-        in_day = (F.col("receivedTs") >= F.lit(d * DAY_MS)) & (F.col("receivedTs") < F.lit((d + 1) * DAY_MS))
-        state = apply_batch(spark, root, log_df.where(in_day), d, state)
-        if len(state.deltas) >= compact_every:
-            state = compact_table(spark, root, state)
-    table = current_table(spark, state)
-    return table if table is not None else log_df.limit(0)
+def replace_partitions(rows: DataFrame, table: str, *by: str) -> None:
+    """Write ``rows`` to a table partitioned by ``by``. Partitions they fall into are replaced, others stay.
 
+    Rebalancing gives each partition files of an even size: few for a small one, many for a large one."""
+    (rows.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(table))
 
-def listen_log_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily arrival batches of the log upserted into a fresh curated table, one row per event."""
-    from strata.plans.listen_log import read_log
-    from strata.session import fresh_dir
 
-    return merge_daily_batches(spark, read_log(spark, tables_dir), fresh_dir(spark, "curated_log"))
+def merge_arrivals(arrived: DataFrame, root: str) -> None:
+    """Add whole arrival days of the log to the curated table under ``root``."""
+    known = F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull()
+    rows = arrived.withColumn("arrived", date_from_millis("receivedTs"))
+    replace_partitions(winners(rows.where(known), ["arrived", *EVENT_ID]), f"{root}/events", "arrived")
+    replace_partitions(rows.where(~known), f"{root}/quarantine", "arrived")
+
+
+def curated_table(spark: SparkSession, root: str) -> DataFrame:
+    """The latest row of every event."""
+    return winners(spark.read.parquet(f"{root}/events").drop("arrived"))
+
+
+def arrival_steps(log: DataFrame, single_days: int = 3) -> Iterator[DataFrame]:
+    """The log in arrival order: a first load, then the last ``single_days`` UTC days of receivedTs one by one.
+
+    Plain ranges of receivedTs reach the Parquet scan, which skips the files of other days."""
+    last = log.agg(F.max(day_number_from_millis("receivedTs"))).first()[0]
+    received = F.col("receivedTs")
+    if last is None:
+        yield log
+        return
+    first_single = last - single_days + 1
+    yield log.where(received.isNull() | (received < F.lit(first_single * MILLIS_PER_DAY)))
+    for day in range(first_single, last + 1):
+        yield log.where((received >= F.lit(day * MILLIS_PER_DAY)) & (received < F.lit((day + 1) * MILLIS_PER_DAY)))
+
+
+def listen_log_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival days of the log upserted into a fresh curated table, one row per event."""
+    log, root = read_log(spark, tables_dir), fresh_dir(spark, "curated_log")
+    for arrived in arrival_steps(log):
+        merge_arrivals(arrived, root)
+    return curated_table(spark, root).select(*log.columns)
 
 
 _TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in [

@@ -6,14 +6,16 @@ size, and adaptive execution handles a hot department id on the staff side.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.cleaning import drop_missing, fill_missing, impute_mean
 from strata.operators.relational import equi_join, grouped_stats, unmatched_rows
 from strata.session import load_table
+from strata.sources.memory import table_from_pandas
 
 STAFF_COLUMNS = ["emp_id", "name", "dept_id", "age", "experience", "salary"]
 JOIN_COLUMNS = ["emp_id", "name", "dept_id", "salary", "dept_name", "region"]
@@ -210,3 +212,46 @@ def salary_experience_regression(spark: SparkSession, tables_dir: str) -> DataFr
         F.lit(float(coef[0])).alias("coef_age"), F.lit(float(coef[1])).alias("coef_experience"),
         "mae", "mse",
     )
+
+
+PAY_PLAN_COSTS_SQL = """
+WITH plan(from_years, raise_percent) AS (VALUES (0, 4.0::DOUBLE), (5, 3.0::DOUBLE), (15, 2.0::DOUBLE)),
+s AS (SELECT d.dept_id, s.salary, s.emp_id,
+             s.salary * (1 + coalesce((SELECT p.raise_percent FROM plan AS p WHERE p.from_years <= s.experience
+                                       ORDER BY p.from_years DESC LIMIT 1), 0) / 100) AS planned
+      FROM staff AS s LEFT JOIN departments AS d ON s.dept_id = d.dept_id),
+t AS (SELECT dept_id, count(*) AS staff, sum(salary) AS payroll, sum(planned) AS planned_payroll FROM s GROUP BY dept_id)
+SELECT d.dept_id, d.dept_name, coalesce(t.staff, 0) AS staff, CAST(coalesce(t.payroll, 0) AS BIGINT) AS payroll,
+       coalesce(t.planned_payroll, 0) AS planned_payroll, d.budget, coalesce(t.planned_payroll, 0) > d.budget AS over_budget
+FROM departments AS d FULL JOIN t ON d.dept_id = t.dept_id
+"""
+PAY_PLAN = {"from_years": [0, 5, 15], "raise_percent": [4.0, 3.0, 2.0]}
+
+
+def plan_costs(staff: DataFrame, departments: DataFrame, plan: dict[str, list]) -> DataFrame:
+    """Payroll of each department before and after a pay plan, beside its budget.
+
+    ``plan`` comes as columns: raises in percent by the years of experience from which they
+    apply. Staff of no known department share one row without a department."""
+    spark = staff.sparkSession
+    steps = table_from_pandas(spark, pd.DataFrame(plan), "from_years int, raise_percent double")
+    # Each step ends where the next begins. The plan is as small as its caller made it.
+    ends = F.lead("from_years", 1, 2**31 - 1).over(Window.orderBy("from_years"))
+    steps = F.broadcast(steps.withColumn("to_years", ends))
+    years = F.col("experience")
+    raised = staff.select("dept_id", "salary", "experience").join(
+        steps, (years >= F.col("from_years")) & (years < F.col("to_years")), "left")
+    planned = F.col("salary") * (1 + F.coalesce("raise_percent", F.lit(0.0)) / 100)
+    totals = raised.groupBy("dept_id").agg(
+        F.count(F.lit(1)).alias("staff"), F.sum("salary").alias("payroll"), F.sum(planned).alias("planned_payroll"))
+    joined = totals.join(departments.select("dept_id", "dept_name", "budget", F.lit(True).alias("known")), "dept_id", "full")
+    known = F.when(F.col("known"), F.col("dept_id"))
+    costs = joined.groupBy(known.alias("dept_id"), "dept_name", "budget").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("staff", "payroll", "planned_payroll")])
+    return costs.select("dept_id", "dept_name", "staff", "payroll", "planned_payroll", "budget",
+                        (F.col("planned_payroll") > F.col("budget")).alias("over_budget"))
+
+
+def pay_plan_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What raises of 4, 3 and 2 percent, by years of experience, cost each department."""
+    return plan_costs(load_table(spark, tables_dir, "staff"), load_table(spark, tables_dir, "departments"), PAY_PLAN)

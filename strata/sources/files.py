@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,9 +102,14 @@ def csv_to_parquet(
 
 def csv_round_trip(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as headed CSV into the new ``folder`` and read it back with
-    the header and no typing: every column comes back as text."""
+    the header and no typing: every column comes back as text.
+
+    Large files are read in splits, unless some value holds a line break: then
+    each file has to be read as a whole."""
     write_csv(df, folder)
-    back = read_csv(df.sparkSession, folder, multiline=True)
+    texts = [F.col(f"`{name}`").rlike("[\r\n]") for name, kind in df.dtypes if kind == "string"]
+    broken = bool(texts) and not df.where(reduce(or_, texts)).isEmpty()
+    back = read_csv(df.sparkSession, folder, multiline=broken)
     log.info("csv round trip: %s rows written, %s read back", df.count(), back.count())
     return back
 
@@ -164,7 +171,9 @@ def ingest_json_lines(
     # ``from_json`` reads the first value of a line only. Wrapped in an object, a
     # line with anything after that value no longer parses to the one key.
     wrapped = F.concat(F.lit('{"r":'), F.col("value"), F.lit("}"))
-    whole = F.coalesce(F.json_object_keys(wrapped) == F.array(F.lit("r")), F.lit(False))
+    # A surplus brace could close that object early; in an array nothing may follow the value either.
+    single = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1
+    whole = F.coalesce((F.json_object_keys(wrapped) == F.array(F.lit("r"))) & single, F.lit(False))
     bad = F.col("r").isNull() | F.col("r.__corrupt").isNotNull() | ~whole
     parsed = checkpointed(parsed.select("r", bad.alias("__bad"), F.when(bad, F.col("value")).alias("value")))
     good = parsed.where(~F.col("__bad")).select(*[F.col(f"r.`{f.name}`").alias(f.name) for f in schema.fields])

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.ml.evaluation import positive_score
-from strata.ml.spam import save_spam_filter
-from strata.plans.text import read_messages
+from strata.ml.spam import saved_spam_filter
 from strata.session import fresh_dir, table_path
 
 MESSAGE_SCHEMA = "msg_id long, text string"
@@ -27,12 +26,14 @@ def score_messages(stream: DataFrame, model_path: str, table: str, checkpoint: s
             .outputMode("append").trigger(availableNow=True).start())
 
 
-def spam_stream_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spam scores of the messages that the filter was not fitted on (msg_id % 5 = 4), read as a stream."""
+def spam_stream_scoring(spark: SparkSession, tables_dir: str, filter_path: str | None = None) -> DataFrame:
+    """Spam scores of the messages that the filter was not fitted on (msg_id % 5 = 4), read as a stream.
+
+    The saved filter at ``filter_path`` is loaded, by default the one last saved for these messages."""
     folder = fresh_dir(spark, "spam_stream")
-    save_spam_filter(read_messages(spark, tables_dir), f"{folder}/filter")
+    filter_path = filter_path or saved_spam_filter(spark, tables_dir)
     # As a pattern, the path may name a single file; a plain one has to be a folder.
     arriving = spark.readStream.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "{messages}"))
-    score_messages(arriving.where("msg_id % 5 = 4"), f"{folder}/filter", f"{folder}/scores",
+    score_messages(arriving.where("msg_id % 5 = 4"), filter_path, f"{folder}/scores",
                    f"{folder}/checkpoint").awaitTermination()
     return spark.read.schema(SCORE_SCHEMA).parquet(f"{folder}/scores")
