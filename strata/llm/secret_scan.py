@@ -9,6 +9,9 @@ Everything is a DataFrame or SQL expression.
 
 from __future__ import annotations
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +24,9 @@ WINDOW = 20
 # Entropy in bits from which a window of 20 characters counts as random, by character class.
 LEAST_ENTROPY = {r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z0-9]+$": 3.8, r"^.+$": 3.9}
 # Long strings that are no secrets: words or numbers alone, UUIDs, paths and names made of words.
+# Groups repeat without going back (++), so a long string takes no more stack than a short one.
 ALLOWED = (r"^[A-Za-z/_=+-]+$", r"^[0-9/_=+-]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^[A-Za-z]*([/_-][A-Za-z]*|[/_-][0-9]{1,4})+$", r"(?i)example|0123456789|abcdefgh")
+           r"^[A-Za-z]*(?:[/_-](?:[0-9]{1,4}(?![0-9])|[A-Za-z]*))++$", r"(?i)example|0123456789|abcdefgh")
 
 
 def pattern_spans(text: Column, pattern: str, kind: int, least_value: int = 0) -> Column:
@@ -51,27 +55,36 @@ def pattern_spans(text: Column, pattern: str, kind: int, least_value: int = 0) -
 
 
 def highest_entropy(string: Column) -> Column:
-    """Highest Shannon entropy, in bits, of any WINDOW characters in a row of an ASCII string."""
-    codes = F.transform(F.split(string, ""), F.ascii)
-    # The character that leaves a window comes before the one that enters it.
-    events = F.flatten(F.transform(codes, lambda code, i: F.when(
-        i >= WINDOW, F.array(-F.get(codes, i - WINDOW), code)).otherwise(F.array(code))))
-
-    def weigh(n: Column) -> Column:
-        return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(0.0)
-
-    def step(seen: Column, event: Column) -> Column:
-        change, code = F.signum(event).cast("int"), F.abs(event)
-        before = F.get(seen["counts"], code)
-        held = seen["held"] + change
-        total = seen["total"] + weigh(before + change) - weigh(before)
-        entropy = F.when(held == WINDOW, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
-        return F.struct(F.transform(seen["counts"], lambda n, i: F.when(i == code, n + change).otherwise(n)).alias("counts"),
-                        held.alias("held"), total.alias("total"), F.greatest(seen["best"], entropy).alias("best"))
-
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0).alias("held"),
-                     F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(events, start, step, lambda seen: seen["best"])
+    """Highest Shannon entropy, in bits, of any WINDOW characters in a row of an ASCII string.
+
+    A window's entropy is log(WINDOW) less the mean of n * log(n) over its character counts n. As the
+    window slides, only the counts of the character that enters and of the one that leaves change.
+    """
+    weights = [n * math.log2(n) if n else 0.0 for n in range(WINDOW + 1)]
+    gains = F.array(*[F.lit(b - a) for a, b in pairwise(weights)])
+
+    def best(codes: Column) -> Column:
+        def count(code: Column, start: Column, length: Column) -> Column:
+            window = F.slice(codes, start + 1, length)
+            return F.size(window) - F.size(F.array_remove(window, code))
+
+        def change(code: Column, i: Column) -> Column:
+            first = F.greatest(i - (WINDOW - 1), F.lit(0))
+            held = count(code, first, i - first)
+            gone = F.get(codes, i - WINDOW)
+            left = count(gone, i - WINDOW, F.lit(WINDOW))
+            return F.get(gains, held) - F.when(i >= WINDOW, F.get(gains, left - 1)).otherwise(0.0)
+
+        def step(seen: Column, change: Column) -> Column:
+            total, at = seen["total"] + change, seen["at"] + 1
+            return F.struct(total.alias("total"), at.alias("at"),
+                            F.when(at >= WINDOW, F.least(seen["least"], total)).otherwise(seen["least"]).alias("least"))
+
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("at"), F.lit(WINDOW * math.log2(WINDOW)).alias("least"))
+        return F.aggregate(F.transform(codes, change), start, step, lambda seen: F.lit(math.log2(WINDOW)) - seen["least"] / WINDOW)
+
+    # As an element of an array the codes are worked out once, not for every character.
+    return F.get(F.transform(F.array(F.transform(F.split(string, ""), F.ascii)), best), F.lit(0))
 
 
 def looks_random(string: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
