@@ -20,7 +20,9 @@ _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg)\b
 _BREAK = re.compile(r"</?(?:p|div|br|hr|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|title|pre|blockquote)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _TITLE = re.compile(r"<title\b[^>]*>([^<]*)", re.I)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*["']([^"'>]*)""", re.I)
+_ANCHOR = re.compile(r"<a\b([^>]*)>", re.I)
+_HREF = re.compile(r"""\bhref\s*=\s*["']([^"'>]*)""", re.I)
+_OPENING = re.compile(r"<[a-zA-Z/!?]")
 RECORD = ("type string, record_id string, refers_to string, target_uri string, date string, content_type string, "
           "source_headers string, source_digest string, block_digest string, content_length long, block string")
 
@@ -44,9 +46,23 @@ def _digest(data: str) -> str:
     return "sha1:" + b32encode(sha1(data.encode()).digest()).decode()
 
 
+def complete_tags(page: str) -> str:
+    """The page up to a tag that never closes, which browsers drop too.
+
+    Every tag left has an end, so no pattern searches the rest of the page for one in vain."""
+    unclosed = _OPENING.search(page, page.rfind(">") + 1)
+    return page[: unclosed.start()] if unclosed else page
+
+
+def outlinks(page: str) -> list[str]:
+    """Addresses that the page's anchors name, in order."""
+    found = (_HREF.search(attributes) for attributes in _ANCHOR.findall(complete_tags(page)))
+    return [html.unescape(href[1]) for href in found if href]
+
+
 def plain_text(page: str) -> str:
     """Visible text of an HTML page, one line for each block, character references resolved."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", complete_tags(page)))))
     return "\n".join(filter(None, (" ".join(line.split()) for line in text.split("\n"))))
 
 
@@ -69,10 +85,10 @@ def derived_records(responses: DataFrame) -> DataFrame:
                     page_digest = _digest(page)
                     text_id, meta_id = (f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, kind + source)}>"
                                         for kind in ("conversion", "metadata"))
-                    title = _TITLE.search(page)
+                    title = _TITLE.search(complete_tags(page))
                     fields = [("title", html.unescape(title[1]).strip() if title else ""), ("conversion", text_id),
                               *(("source-header", h) for h in (r["headers"] or "").splitlines() if h),
-                              *(("outlink", html.unescape(link)) for link in _LINK.findall(page))]
+                              *(("outlink", link) for link in outlinks(page))]
                     meta = "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in fields)
                     for kind, record_id, content_type, block in (
                             ("metadata", meta_id, "application/warc-fields", meta),
