@@ -54,6 +54,12 @@ class _Items:
         self.partitions: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         spans = np.array([max(LEAST_SPAN, 1 << max(0, int(b - a) - 1).bit_length()) if b > a else 0
                           for a, b in zip(firsts[:-1], firsts[1:], strict=True)])
+        # Items of one or two shingles fill too little of any window; they are looked up as they are.
+        short = [i for i, own in enumerate(self.sets) if 0 < len(own) <= 2]
+        spans[short] = 0
+        keys = np.concatenate([self.sets[i] for i in short]) if short else np.empty(0, np.uint64)
+        order = np.argsort(keys, kind="stable")
+        self.short = keys[order], np.repeat(short, [len(self.sets[i]) for i in short]).astype(np.int64)[order]
         for span in sorted(set(spans.tolist()) - {0}):
             own = np.flatnonzero(spans == span)
             # One sortable key for each (hash function, value), and a bit for its upper half.
@@ -68,8 +74,12 @@ class _Items:
         return (minima.astype(np.uint64) + (np.arange(MIN_HASHES, dtype=np.uint64) << np.uint64(32))).ravel()
 
     def candidates(self, shingles: np.ndarray) -> np.ndarray:
-        """Items that share a min-hash with some window of the document."""
+        """Items that share a min-hash with some window of the document, or a shingle if they have but one or two."""
         found, runs, width = [], None, 0
+        keys, owners = self.short
+        if len(keys):
+            low, high = np.searchsorted(keys, shingles), np.searchsorted(keys, shingles, side="right")
+            found += [owners[a:b] for a, b in set(zip(low.tolist(), high.tolist(), strict=True)) if a < b]
         for span, (keys, owners, filter_) in self.partitions.items():
             if runs is None:
                 runs, width = _minima(shingles, span), span

@@ -6,12 +6,12 @@ All texts, ids and credentials here are made up for the tests.
 import os
 import random
 import re
-from math import dist
+from math import dist, log2
 
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.archive import derived_records, page_responses, plain_text, write_warc_files
+from strata.llm.archive import derived_records, outlinks, page_responses, plain_text, write_warc_files
 from strata.llm.components import connected_components
 from strata.llm.contamination import benchmark_matches
 from strata.llm.line_templates import drop_recurring_lines
@@ -20,7 +20,7 @@ from strata.llm.near_copies import Similarity, near_copy_components, one_of_each
 from strata.llm.neighbours import nearest_neighbours
 from strata.llm.quality import fit_quality_model, score_quality
 from strata.llm.records import frames, read_token_records, unframed, with_corpus_starts, write_token_records
-from strata.llm.secret_scan import find_secrets, span_list
+from strata.llm.secret_scan import find_secrets, highest_entropy, span_list
 from strata.llm.token_counts import chars_within_budget, prefix_token_counts, token_total, tokens_within
 from strata.session import fresh_dir
 
@@ -99,6 +99,15 @@ def test_benchmark_items_are_found_in_texts_of_any_length(spark):
     assert len(expected) == 6
 
 
+def test_no_short_item_is_missed(spark):
+    rng = random.Random(12)
+    items = [words(rng, 5 + i % 2) for i in range(2000)]
+    texts = [f"{words(rng, rng.randrange(5, 60))} {item} {words(rng, 30)}" for item in items]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = benchmark_matches(table(spark, texts), benchmark, keep=["doc_id"]).collect()
+    assert all([m.item_id for m in r.matches] == [r.doc.doc_id] for r in found) and len(found) == 2000
+
+
 def test_mix_meets_targets_within_a_document(spark):
     rng = random.Random(5)
     rows = [(i, words(rng, rng.randrange(1, 40)), f"s{min(i % 7, 3)}" if i % 11 else None) for i in range(900)]
@@ -221,6 +230,35 @@ def test_secrets_by_pattern_and_by_entropy(spark):
     assert [r.s for r in found.collect()] == ["assign:7:33", "", "access:0:20", "hex:0:40", "entropy:4:24", "", "", ""]
 
 
+def fixed_spans(text):
+    """Spans of the three fixed patterns, found one after the other."""
+    found = []
+    for m in re.finditer(r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text):
+        found += [(m.start(), 0, m.end())] if len(m[1]) >= 8 else []
+    found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+    found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+    return sorted(found)
+
+
+def test_fixed_patterns_equal_direct_search_also_in_long_texts(spark):
+    rng = random.Random(15)
+    parts = ["token=", "Secret: ", "api_key = '", "abcdefgh", "short", "AKIA", "Q7Z9" * 4, "0f" * 17, " ", "é", "\n", ", ", "passwd:"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(400)] + ["".join(rng.choices(parts, k=20_000))]
+    texts += ["a-" + "-".join(map(str, range(100_000))), "".join(rng.choices("ghijkLMNOP2345", k=300_000))]
+    rows = find_secrets(table(spark, texts + texts[:3])).select("doc.doc_id", F.expr("filter(spans, s -> s.kind < 3)").alias("s")).collect()
+    assert len(rows) == len(texts) + 3
+    assert all([(s.start, s.kind, s.end) for s in r.s] == fixed_spans((texts + texts[:3])[r.doc_id]) for r in rows)
+
+
+def test_entropy_is_the_highest_of_all_windows(spark):
+    rng = random.Random(16)
+    strings = ["".join(rng.choices("abcdefghijkl"[: rng.randrange(1, 13)], k=rng.randrange(20, 70))) for _ in range(200)] + ["short"]
+    rows = spark.createDataFrame([(s,) for s in strings], "s string").select("s", highest_entropy(F.col("s")).alias("bits")).collect()
+    for s, bits in rows:
+        windows = [s[i : i + 20] for i in range(len(s) - 19)]
+        assert bits == pytest.approx(max((-sum(w.count(c) / 20 * log2(w.count(c) / 20) for c in set(w)) for w in windows), default=0), abs=1e-9)
+
+
 def test_recurring_lines_go_and_others_stay(spark):
     rng = random.Random(3)
     own = [words(rng, 12) for _ in range(8)]
@@ -264,6 +302,14 @@ def test_archive_records_refer_to_their_response(spark):
     assert {r.record_id for r in index.collect()} == {r.record_id for r in records.collect()}
 
 
+def test_broken_pages_are_read_in_time():
+    page = "<a href='/x'>one</a> 1 < 2 <b>two</b> three <a href='/y' four"
+    assert plain_text(page) == "one 1 < 2 two three" and outlinks(page) == ["/x"]
+    for tag in ("<a ", "<script ", "<p ", "<title "):
+        assert plain_text("text " + tag * 300_000) == "text"
+        assert outlinks(tag * 300_000 + ">") == []
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer_dir):
     docs = table(spark, ["x"]).limit(0)
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
