@@ -62,7 +62,7 @@ def test_keyed_split_is_stable_and_near_share(spark, tables_dir):
 # made-up messages covering empty text, stop words only, spaces, tabs and accents
 MESSAGES = [
     (1, " Hello  WORLD, it's 2 me!", 1), (2, "", 0), (3, None, 0), (4, "the and of", 0),
-    (5, "Café\tnaïve   end  ", 1), (6, "a-b_c(d)e:f;g,h.i!j?k", 0), (7, "x\ny ", 1),
+    (5, "Café\tnaïve   end  ", 1), (6, "a-b_c(d)e:f;g,h.i!j?k", 0), (7, "x\ny ", 1), (8, "12 \t", 0),
 ]
 
 
@@ -70,7 +70,7 @@ def test_tokens_follow_whitespace_split_rules(spark):
     df = spark.createDataFrame(MESSAGES, "msg_id long, text string, label int")
     got = {r["msg_id"]: (r["words"], r["terms"]) for r in TX.message_terms(df).collect()}
     assert got[1][0] == ["", "hello", "world", "it's", "me", ""][:5]
-    assert got[2][0] == [] and got[3] == (None, None)
+    assert got[2] == ([""], [""]) and got[3] == (None, None) and got[8] == ([], [])
     assert got[4] == (["the", "and", "of"], [])
     assert got[5][0] == ["café", "naïve", "end"]
     assert got[7][0] == ["x", "y"]

@@ -112,12 +112,13 @@ def test_command_line_conversion(spark, tmp_path):
 
 def test_json_lines_with_anything_after_the_object_are_set_aside(spark):
     # Lines made up for the test.
-    lines = ['{"a":1}', '{"a":3}{"a":4}', '{"a":2} trailing', '  {"a":5}  ', '{"a":6},"b":{"a":7}']
+    lines = ['{"a":1}', '{"a":3}{"a":4}', '{"a":2} trailing', '  {"a":5}  ', '{"a":6},"b":{"a":7}',
+             '{"a":3}} {"a":4}', '{"a":7}}garbage', '{"a":8}] []', '{"a":9}}', '{"a":9}}{']
     source, out = fresh_dir(spark, "json_source"), fresh_dir(spark, "json_out")
     spark.createDataFrame([(x,) for x in lines], "value string").write.text(source)
     result = FS.ingest_json_lines(spark, source, f"{out}/table", f"{out}/bad", "a long")
     assert sorted(r.a for r in result.table.collect()) == [1, 5]
-    assert sorted(r.value for r in spark.read.text(f"{out}/bad").collect()) == sorted([lines[1], lines[2], lines[4]])
+    assert sorted(r.value for r in spark.read.text(f"{out}/bad").collect()) == sorted([lines[1], lines[2], *lines[4:]])
 
 
 def test_csv_value_that_does_not_parse_fails_the_conversion(spark):
@@ -125,3 +126,13 @@ def test_csv_value_that_does_not_parse_fails_the_conversion(spark):
     spark.createDataFrame([("n,t",), ("1,a",), ("x1,b",)], "value string").coalesce(1).write.text(source)
     with pytest.raises(Exception, match="(?i)malformed|parse"):
         FS.csv_to_parquet(spark, source, fresh_dir(spark, "bad_parquet"), "n int, t string")
+
+
+def test_csv_round_trip_keeps_line_breaks_and_splits_other_files(spark):
+    plain = spark.createDataFrame([("a", "x,y"), ("b", ""), ("c", None)], "k string, v string")
+    broken = plain.unionAll(spark.createDataFrame([("d", "two\nlines"), ("e", 'a "b"\r\n')], "k string, v string"))
+    for rows, whole in ((plain, False), (broken, True)):
+        back = FS.csv_round_trip(rows, fresh_dir(spark, "csv_breaks"))
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+        options = back._jdf.queryExecution().analyzed().collectLeaves().head().relation().options()
+        assert options.get("multiLine").get() == str(whole).lower()

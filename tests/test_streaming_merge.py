@@ -102,26 +102,20 @@ def _brute_force_merge(rows):
 def test_merge_keeps_latest_row_and_is_rerunnable(spark, work):
     rows = BATCH_1 + BATCH_2 + BATCH_3 + [row(T0, 1, 0, page="Thumbs Up", received=T0 + DAY)]
     log = spark.createDataFrame(rows, LISTEN_LOG_SCHEMA)
-    root = f"{work}/curated"
-    out = M.merge_daily_batches(spark, log, root, compact_every=2)
     expected = _brute_force_merge(rows)
-    assert sorted(tuple(r) for r in out.collect()) == expected
-    state = M.read_state(spark, root)
-    assert state.base is not None  # compaction ran at least once
-    again = M.merge_daily_batches(spark, log, root, compact_every=2)
-    assert M.read_state(spark, root).seq == state.seq
-    assert sorted(tuple(r) for r in again.collect()) == expected
-    assert spark.read.parquet(f"{root}/quarantine").count() == 1
-    assert len(state.applied) == len({r[18] // DAY for r in rows})
-
-
-def test_merge_resumes_after_an_unfinished_batch(spark, work):
+    arrived = F.floor(F.col("receivedTs") / F.lit(DAY))
+    days = [r[0] for r in log.select(arrived).distinct().collect()]
+    # One day at a time, days again and out of order, then all days at once: always the same table.
+    for day in [*days, days[0], days[-1]]:
+        M.merge_arrivals(log.where(arrived == day), f"{work}/curated")
+    M.merge_arrivals(log, f"{work}/at_once")
+    for root in (f"{work}/curated", f"{work}/at_once"):
+        assert sorted(tuple(r) for r in M.curated_table(spark, root).select(*log.columns).collect()) == expected
+        assert spark.read.parquet(f"{root}/quarantine").count() == 1
+
+
+def test_arrival_steps_cover_the_log_once(spark):
     log = spark.createDataFrame(BATCH_1 + BATCH_2 + BATCH_3, LISTEN_LOG_SCHEMA)
-    root = f"{work}/curated"
-    days = M.arrival_batches(log)
-    day = F.floor(F.col("receivedTs") / F.lit(DAY))
-    M.apply_batch(spark, root, log.where(day == days[0]), days[0])
-    # a later batch wrote its delta but failed before recording the commit
-    spark.createDataFrame(BATCH_3, LISTEN_LOG_SCHEMA).write.parquet(f"{root}/deltas/batch={days[1]}")
-    out = M.merge_daily_batches(spark, log, root)
-    assert sorted(tuple(r) for r in out.collect()) == _brute_force_merge(BATCH_1 + BATCH_2 + BATCH_3)
+    steps = list(M.arrival_steps(log, single_days=2))
+    assert len(steps) == 3 and sum(s.count() for s in steps) == log.count()
+    assert [s.count() for s in M.arrival_steps(log.limit(0))] == [0]
