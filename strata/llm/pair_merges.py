@@ -18,6 +18,7 @@ from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ WORD_END = 0x1000
 NEVER = 1 << 62
 DECODED_TOKENS = 1 << 18
 # How many pieces, words and neighbouring tokens a worker remembers.
-PIECES, WORDS, PAIRS = 300_000, 100_000, 300_000
+PIECES, WORDS, PAIRS = 250_000, 50_000, 300_000
 
 
 class PairMergeEncoder:
@@ -78,7 +79,10 @@ class PairMergeEncoder:
         self._automaton.make_automaton()
         self._fits: dict[tuple[int, int], bool] = {}
         self._known: dict[str, bytes] = {}
-        self._word = lru_cache(maxsize=WORDS)(self.word_ids)
+        self._earlier: dict[str, bytes] = {}
+        # How a word shows the space before it.
+        self._opening = self._words(self._normal(" a"))[-1][0][:-1]
+        self._remembered = lru_cache(maxsize=WORDS)(self.word_ids)
 
     def _symbols(self, token: str) -> str:
         if self._suffix and token.endswith(self._suffix) and token != self._suffix:
@@ -112,7 +116,7 @@ class PairMergeEncoder:
         if self._suffix:
             word = word[:-1] + chr(ord(word[-1]) + WORD_END)
         last = [-1] * len(word)
-        fits = self._fits
+        fits, sizes = self._fits, self._sizes
         if len(fits) > PAIRS:
             fits.clear()
         for end, (size, token) in self._automaton.iter(word):
@@ -129,8 +133,9 @@ class PairMergeEncoder:
             last[end] = token
         found, at = [], len(word) - 1
         while at >= 0:
-            found.append(last[at])
-            at -= self._sizes[last[at]]
+            token = last[at]
+            found.append(token)
+            at -= sizes[token]
         return array("I", reversed(found)).tobytes()
 
     def _words(self, text: str) -> list[tuple[str, tuple[int, int]]]:
@@ -149,12 +154,24 @@ class PairMergeEncoder:
                 ids += [self._word(word) for word, _ in self._words(self._normal(part))]
         return b"".join(ids)
 
+    def _letter_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces of ASCII letters, each after a space: a single word, whatever the vocabulary."""
+        return [self.word_ids(self._opening + word) for word in self._normal(" ".join(pieces)).split(" ")]
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word, which may be known as a piece of its own."""
+        piece = word.removeprefix(self._opening)
+        known = self._known.get(piece) if piece.isascii() and len(piece) + len(self._opening) == len(word) else None
+        return self._remembered(word) if known is None else known
+
     def _joined_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces without white space, each after a space, split into words all at once."""
         text = " " + " ".join(pieces)
         normal = self._normal(text)
         if normal.count(" ") != len(pieces) or (self._special and self._special_strings.search(text)):
-            return [self._piece(" " + p) for p in pieces]
+            # Some piece is special or brings white space of its own: halves close in on it.
+            half = len(pieces) // 2
+            return [*self._joined_pieces(pieces[:half]), *self._joined_pieces(pieces[half:])] if half else [self._piece(text)]
         ends = [*(found.start() for found in re.finditer(" ", normal)), len(normal)][1:]
         ids: list[list[bytes]] = [[] for _ in pieces]
         at = 0
@@ -168,13 +185,19 @@ class PairMergeEncoder:
         """Ids of whole texts. Pieces between single spaces are encoded once and remembered."""
         cut = space_pieces(texts)
         used = set(chain.from_iterable(parts[1:] for parts in cut))
+        if len(self._known) + len(used) > PIECES:
+            self._known, self._earlier = {}, self._known
         wanted = used.difference(self._known)
-        if len(self._known) + len(wanted) > PIECES:
-            self._known = {piece: self._known[piece] for piece in used.intersection(self._known)}
-        plain = [p for p in wanted if p.split() == [p]]
-        for some in batched(plain, 500):
-            self._known.update(zip(some, self._joined_pieces(list(some)), strict=True))
-        self._known.update((p, self._piece(" " + p)) for p in wanted.difference(plain))
+        # What was used lately moves on; the rest is forgotten when this generation is full.
+        again = wanted.intersection(self._earlier)
+        self._known.update((piece, self._earlier[piece]) for piece in again)
+        wanted -= again
+        letters = [p for p in wanted if p.isalpha() and p.isascii()]
+        plain = [p for p in wanted.difference(letters) if p.split() == [p]]
+        for found, encode in ((letters, self._letter_pieces), (plain, self._joined_pieces)):
+            for some in batched(found, 500):
+                self._known.update(zip(some, encode(list(some)), strict=True))
+        self._known.update((p, self._piece(" " + p)) for p in wanted.difference(letters, plain))
         known = self._known.__getitem__
         return [b"".join((self._piece(parts[0]), *map(known, parts[1:]))) for parts in cut]
 
@@ -186,14 +209,25 @@ def pair_merge_encoder(path: str) -> PairMergeEncoder:
 
 
 @lru_cache(maxsize=2)
-def token_joiner(path: str) -> Callable[[list[int | None]], str]:
-    """Gives the text of ids, by the vocabulary file's own rule; without one, tokens are joined by spaces."""
+def _id_decoder(path: str) -> Callable[[pa.ListArray], pa.Array]:
+    """Gives the texts of lists of ids, by the vocabulary file's own rule; without one, tokens are joined by spaces."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    names = {i: tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())}
-    join = tokenizer.decoder.decode if tokenizer.decoder else " ".join
-    return lambda ids: join([names[i] for i in ids if i in names])
+    names = pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())])
+
+    def decode(ids: pa.ListArray) -> pa.Array:
+        flat, ends = ids.flatten(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
+        known = pc.fill_null(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(names))), False)
+        if not pc.all(known).as_py():
+            ends = np.concatenate([[0], np.cumsum(known.to_numpy(zero_copy_only=False))])[ends]
+            flat = flat.filter(known)
+        tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), names.take(flat))
+        if tokenizer.decoder:
+            return pa.array([tokenizer.decoder.decode(row) for row in tokens.to_pylist()], pa.string())
+        return pc.binary_join(tokens, " ")
+
+    return decode
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -225,15 +259,13 @@ def decode_ids(rows: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> Da
                        F.coalesce(F.col(f"`{ids_col}`").cast("array<int>"), F.array().cast("array<int>")).alias("ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_of = token_joiner(tokenizer_file)
+        decode = _id_decoder(tokenizer_file)
         for batch in batches:
             ids = batch.column(1)
             ends = ids.offsets.to_numpy() - ids.offsets[0].as_py()
             # Rows are decoded in runs of about DECODED_TOKENS, or one longer row.
             cuts = [0, *(np.flatnonzero(np.diff(ends[1:] // DECODED_TOKENS)) + 1).tolist(), len(batch)]
             for a, b in pairwise(cuts):
-                texts = [text_of(row) for row in ids.slice(a, b - a).to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), pa.array(texts, pa.string())],
-                                                 names=["doc", "text"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), decode(ids.slice(a, b - a))], names=["doc", "text"])
 
     return held.mapInArrow(run, f"doc {held.schema['doc'].dataType.simpleString()}, text string")
