@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.time import date_from_millis
-from strata.plans.listen_log import LISTEN_LOG_SCHEMA, PLAY
+from strata.plans.listen_log import LISTEN_LOG_SCHEMA, PLAY, known_user_events
 
 DAY_MS = 86_400_000
 EVENT_KEY = ["sessionId", "itemInSession", "ts"]
@@ -120,3 +120,47 @@ def artist_play_counts(stream: DataFrame) -> DataFrame:
     plays = stream.where((F.col("page") == PLAY) & F.col("artist").isNotNull())
     once = plays.dropDuplicates(EVENT_KEY)
     return once.groupBy("artist").agg(F.count(F.lit(1)).alias("plays"))
+
+
+# --------------------------------------------------------------------------
+# Visits
+
+VISIT_SCHEMA = "userId string, visit_start timestamp, visit_end timestamp, events long, plays long"
+# Account of the closing event; no visit of it is ever reported.
+LOG_END = "log-end"
+
+
+def visits(log: DataFrame, pause_ms: int = 1_800_000, allowance_ms: int = 4 * DAY_MS) -> DataFrame:
+    """Each user's activity cut wherever it pauses for ``pause_ms`` or longer, for a stream or a stored log.
+
+    Re-sent events count once, and rows received before they happened or more than
+    ``allowance_ms`` after are left out. On a stream a watermark of the same allowance bounds the state:
+    a visit is reported once no event within the allowance can change it."""
+    late = F.col("receivedTs") - F.col("ts")
+    rows = known_user_events(log).where(late.between(0, allowance_ms)).withColumn("time", F.timestamp_millis("ts"))
+    # Session windows join events up to and including the gap.
+    window = F.session_window("time", f"{pause_ms - 1} milliseconds")
+    once = rows.withWatermark("time", f"{allowance_ms} milliseconds").dropDuplicates(
+        ["userId", "sessionId", "itemInSession", "page", "time"])
+    found = once.groupBy("userId", window).agg(
+        F.min("time").alias("visit_start"), F.max("time").alias("visit_end"), F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("page") == PLAY, 1)).alias("plays"))
+    return found.where(F.col("userId") != LOG_END).drop("session_window")
+
+
+def close_log(spark: SparkSession, source: str, allowance_ms: int = 4 * DAY_MS) -> None:
+    """Add a last event to a folder of arrived files whose log has ended, late enough to complete every visit.
+
+    A live stream needs none: its later events do the same."""
+    last = spark.read.schema(LISTEN_LOG_SCHEMA).parquet(source).agg(F.max("ts")).first()[0] or 0
+    at = last + allowance_ms + DAY_MS
+    row = {"ts": at, "receivedTs": at, "userId": LOG_END, "sessionId": 0, "itemInSession": 0, "page": "End"}
+    spark.createDataFrame([row], LISTEN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+
+
+def write_visits(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append every finished visit of a stream of events to the Parquet table ``table``, exactly once across restarts."""
+    use_rocksdb_state(stream.sparkSession)
+    writer = (visits(stream).writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return _run(writer, available_now)

@@ -119,3 +119,26 @@ def test_arrival_steps_cover_the_log_once(spark):
     steps = list(M.arrival_steps(log, single_days=2))
     assert len(steps) == 3 and sum(s.count() for s in steps) == log.count()
     assert [s.count() for s in M.arrival_steps(log.limit(0))] == [0]
+
+
+def test_visits_survive_restarts_late_events_and_exact_pauses(spark, work):
+    half = HOUR // 2
+    first = [row(T0, 1, 0), row(T0 + half, 1, 1), row(T0 + 2 * half - 1, 1, 2, page="Home"), row(T0, 2, 0, user="u2"), row(T0, 3, 0, user="")]
+    second = [row(T0, 1, 0, received=T0 + DAY),                                   # sent again
+              row(T0 + half - 1, 1, 3, received=T0 + 3 * DAY),                    # late: joins the first two visits
+              row(T0 + 1, 9, 0, user="u2", received=T0 + 5 * DAY),                # too late to count
+              row(T0 + 9 * DAY, 4, 0, user="u2")]
+    for i, rows in enumerate((first, second)):
+        write_batch(spark, f"{work}/src", rows, i)
+        S.write_visits(S.arrivals(spark, f"{work}/src"), f"{work}/out", f"{work}/ckpt").awaitTermination()
+    S.close_log(spark, f"{work}/src")
+    S.write_visits(S.arrivals(spark, f"{work}/src"), f"{work}/out", f"{work}/ckpt").awaitTermination()
+    S.write_visits(S.arrivals(spark, f"{work}/src"), f"{work}/out", f"{work}/ckpt").awaitTermination()
+
+    def times(df):
+        return sorted((r.userId, r.s - T0, r.e - T0, r.events, r.plays) for r in df.select(
+            "userId", F.unix_millis("visit_start").alias("s"), F.unix_millis("visit_end").alias("e"), "events", "plays").collect())
+
+    expected = [("u1", 0, 2 * half - 1, 4, 3), ("u2", 0, 0, 1, 1), ("u2", 9 * DAY, 9 * DAY, 1, 1)]
+    assert times(spark.read.parquet(f"{work}/out")) == expected
+    assert times(S.visits(spark.createDataFrame(first + second, LISTEN_LOG_SCHEMA))) == expected
