@@ -65,6 +65,7 @@ class PairMergeEncoder:
             self._ranks[pair] = rank
             self._parts[whole] = (*pair, rank)
         self._sizes: dict[int, int] = {}
+        self._letters: dict[str, int] = {}
         self._automaton = ahocorasick.Automaton()
         whole: set[int] = set()
         for token, number in sorted(ids.items(), key=lambda item: self._parts.get(item[1], (0, 0, -1))[2]):
@@ -75,7 +76,10 @@ class PairMergeEncoder:
             whole.add(number)
             symbols = self._symbols(token)
             self._sizes[number] = len(symbols)
-            self._automaton.add_word(symbols, (len(symbols), number))
+            if len(symbols) > 1:
+                self._automaton.add_word(symbols, (len(symbols), number))
+            else:
+                self._letters[symbols] = number
         self._automaton.make_automaton()
         self._fits: dict[tuple[int, int], bool] = {}
         self._known: dict[str, bytes] = {}
@@ -115,22 +119,23 @@ class PairMergeEncoder:
         """Ids of one word, given in the vocabulary's letters."""
         if self._suffix:
             word = word[:-1] + chr(ord(word[-1]) + WORD_END)
-        last = [-1] * len(word)
+        # Where no longer token fits, a prefix ends in a token of one letter.
+        last = [*map(self._letters.__getitem__, word)]
+        found_at = -1
         fits, sizes = self._fits, self._sizes
         if len(fits) > PAIRS:
             fits.clear()
         for end, (size, token) in self._automaton.iter(word):
-            if last[end] >= 0:
+            if end == found_at:
                 continue  # only one token fits
             if size <= end:
-                before = last[end - size]
-                pair = before << 32 | token
+                pair = last[end - size] << 32 | token
                 good = fits.get(pair)
                 if good is None:
-                    good = fits[pair] = before >= 0 and not self._breaks(before, token, NEVER)
+                    good = fits[pair] = not self._breaks(last[end - size], token, NEVER)
                 if not good:
                     continue
-            last[end] = token
+            last[end], found_at = token, end
         found, at = [], len(word) - 1
         while at >= 0:
             token = last[at]
