@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -19,7 +19,12 @@ import numpy as np
 CUT = re.compile(r" (?=\S)(?<=\S )")
 # White space beside a space; without it every space is a cut.
 BLANK_AFTER, BLANK_BEFORE = re.compile(r" \s"), re.compile(r"\s ")
-REMEMBERED = 600_000
+# Where the supported tokenizers begin a new word inside a piece: at white space after a visible
+# character and at a punctuation mark after a letter or digit.
+PART = re.compile(r"(?=[ \n])(?<=\S)|(?=[.,;:!?$%&#@*+=/()-])(?<=[^\W_])")
+# Strings that a worker remembers, and the integers it keeps for them.
+REMEMBERED, REMEMBERED_VALUES = 1_000_000, 1 << 24
+JOINED = 2000
 
 
 def space_pieces(texts: list[str]) -> list[list[str]]:
@@ -28,8 +33,71 @@ def space_pieces(texts: list[str]) -> list[list[str]]:
             for text in texts]
 
 
+def opens_word(text: str) -> bool:
+    """Whether a text is a space or line end and Latin letters, so that many such texts can be encoded as one."""
+    return text[:1] in (" ", "\n") and text[1:].isalpha() and max(text) < "\u0250"
+
+
+class Remembered:
+    """Unsigned 32-bit integers for each of many strings, laid end to end and found by string.
+
+    ``find`` takes new strings and gives them in any order, with all their integers and how many each has.
+    """
+
+    def __init__(self, find: Callable[[list[str]], tuple[list[str], np.ndarray, np.ndarray]]) -> None:
+        self._find = find
+        self._forget()
+
+    def _forget(self) -> None:
+        self._rows: dict[str, int] = {}
+        self._values, self._ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def joined(self, groups: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The integers of all strings of all groups in order, and how many each string has."""
+        strings = [*chain.from_iterable(groups)]
+        rows = self._found(strings)
+        unknown = np.flatnonzero(rows < 0).tolist()
+        if unknown and (len(self._rows) + len(unknown) > REMEMBERED or len(self._values) > REMEMBERED_VALUES):
+            self._forget()
+            rows, unknown = np.empty(len(strings), np.int64), range(len(strings))
+        if unknown:
+            missing = [strings[i] for i in unknown]
+            new, values, sizes = self._find([*dict.fromkeys(missing)])
+            self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new)), strict=True))
+            self._values = np.concatenate([self._values, values])
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
+            rows[unknown] = self._found(missing)
+        firsts = self._ends[rows]
+        sizes = self._ends[rows + 1] - firsts
+        ends = np.cumsum(sizes)
+        return self._values[np.arange(ends[-1]) + np.repeat(firsts - ends + sizes, sizes)], sizes
+
+    def _found(self, strings: list[str]) -> np.ndarray:
+        return np.fromiter(map(self._rows.get, strings, repeat(-1)), np.int64, len(strings))
+
+
+def group_sizes(groups: list[list[str]], sizes: np.ndarray) -> np.ndarray:
+    """Sum of the sizes of the strings of each group; none is empty."""
+    ends = np.cumsum(np.fromiter(map(len, groups), np.int64, len(groups)))
+    return np.diff(np.cumsum(sizes)[ends - 1], prepend=0)
+
+
+def marked_pieces(texts: list[str]) -> list[list[str]]:
+    """Texts cut into pieces; only a text's first piece begins with a space, which is not its own."""
+    cut = space_pieces(texts)
+    for pieces in cut:
+        pieces[0] = " " + pieces[0]
+    return cut
+
+
+def piece_parts(pieces: list[str]) -> list[list[str]]:
+    """Marked pieces, as they stand in their texts, cut into words and marks."""
+    shown = [piece[1:] if piece[:1] == " " else " " + piece for piece in pieces]
+    return [[text] if text[1:].isalpha() else PART.split(text) for text in shown]
+
+
 class PieceEncoder:
-    """Token ids of the pieces of texts, as little-endian unsigned 32-bit integers."""
+    """Token ids of texts, as unsigned 32-bit integers."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -38,52 +106,57 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._pieces = Remembered(self._piece_ids)
+        self._parts = Remembered(self._part_ids)
         self.vocabulary = self._tokenizer.get_vocab_size()
-        # Byte-level vocabularies write a space as this letter: a token that begins with it begins a piece.
         names = [self._tokenizer.id_to_token(i) or "" for i in range(self.vocabulary)]
-        self._opens = np.array([name.startswith("\u0120") for name in names])
+        # Byte-level vocabularies write a space and a line end as these letters: a token that begins so begins a word.
+        self._opens = np.array([name.startswith(("\u0120", "\u010a")) for name in names])
         # Other vocabularies mark the token that ends a word.
         self._closes = np.array([name.endswith("</w>") for name in names])
 
-    def pieces(self, texts: list[str]) -> list[list[str]]:
-        """Texts cut into pieces; every piece but a text's first has lost the space before it."""
-        return space_pieces(texts)
-
-    def learn(self, cut: list[list[str]]) -> tuple[dict[str, bytes], list[bytes]]:
-        """Ids of every later piece (with its space), and of each text's first piece."""
-        used = set(chain.from_iterable(parts[1:] for parts in cut))
-        wanted = used.difference(self._known)
-        if len(self._known) + len(wanted) > REMEMBERED:
-            # What recurs even in these few texts is frequent: it stays.
-            self._known = {piece: self._known[piece] for piece in used.intersection(self._known)}
-        plain = [p for p in wanted if p.split() == [p]]
-        for at in range(0, len(plain), 500):
-            some = plain[at : at + 500]
-            self._known.update(zip(some, self._encode_joined(some), strict=True))
-        others = list(wanted.difference(plain))
-        self._known.update(zip(others, self._encode([" " + p for p in others]), strict=True))
-        return self._known, self._encode([parts[0] for parts in cut])
-
-    def _encode_joined(self, pieces: list[str]) -> list[bytes]:
-        """Encode pieces without white space as one text, which is faster, and take it apart again."""
-        ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
-        starts = np.flatnonzero(self._opens[ids])
-        if len(starts) != len(pieces) or starts[0] != 0:
-            return self._encode([" " + p for p in pieces])
-        data, ends = ids.tobytes(), [*(4 * starts[1:]).tolist(), 4 * len(ids)]
-        return [data[a:b] for a, b in zip((4 * starts).tolist(), ends, strict=True)]
-
-    def word_sizes(self, words: list[str]) -> list[int]:
-        """Tokens of each text that is a space and Latin letters, encoded many at a time."""
-        sizes = []
-        for at in range(0, len(words), 2000):
-            some = words[at : at + 2000]
-            ids = np.array(self.encodings(["".join(some)])[0].ids)
-            closes = self._closes[ids]
-            starts = np.flatnonzero(np.concatenate([[True], closes[:-1]]) if closes.any() else self._opens[ids])
-            found = np.diff(starts, append=len(ids)).tolist()
-            sizes += found if len(found) == len(some) and starts[0] == 0 else map(len, self.encodings(some))
+    def text_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in order, and how many each text has."""
+        cut = marked_pieces(texts)
+        ids, sizes = self._pieces.joined(cut)
+        return ids, group_sizes(cut, sizes)
+
+    def _piece_ids(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        # Most new pieces are known words with other marks or line ends around them.
+        parts = piece_parts(pieces)
+        ids, sizes = self._parts.joined(parts)
+        return pieces, ids, group_sizes(parts, sizes)
+
+    def _part_ids(self, parts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        words, others = [], []
+        for part in parts:
+            (words if opens_word(part) else others).append(part)
+        found = [self._joined(words[at : at + JOINED]) for at in range(0, len(words), JOINED)] + [self._apart(others)]
+        return words + others, *map(np.concatenate, zip(*found, strict=True))
+
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words and how many each has; words are encoded as one text, which is faster."""
+        ids = np.array(self.encodings(["".join(words)])[0].ids, np.uint32)
+        closes = self._closes[ids]
+        starts = np.flatnonzero(np.concatenate([[True], closes[:-1]]) if closes.any() else self._opens[ids])
+        if len(starts) != len(words) or starts[0] != 0:
+            return self._apart(words)
+        return ids, np.diff(starts, append=len(ids))
+
+    def _apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.encodings(texts)]
+        return np.array([*chain.from_iterable(found)], np.uint32), np.array([*map(len, found)], np.int64)
+
+    def sizes(self, texts: list[str]) -> np.ndarray:
+        """Tokens of each text."""
+        sizes = np.empty(len(texts), np.int64)
+        joint = np.fromiter(map(opens_word, texts), bool, len(texts))
+        words = np.flatnonzero(joint)
+        for at in range(0, len(words), JOINED):
+            some = words[at : at + JOINED]
+            sizes[some] = self._joined([texts[i] for i in some.tolist()])[1]
+        others = np.flatnonzero(~joint)
+        sizes[others] = [*map(len, self.encodings([texts[i] for i in others.tolist()]))]
         return sizes
 
     def encodings(self, texts: list[str]) -> list:
@@ -94,9 +167,6 @@ class PieceEncoder:
         """The library's encoding of one text, with character offsets."""
         return self._tokenizer.encode(text, add_special_tokens=False)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.encodings(texts)]
-
 
 @lru_cache(maxsize=2)
 def piece_encoder(path: str) -> PieceEncoder:

@@ -13,6 +13,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +110,6 @@ def write_token_records(
     ordered = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order)
-    end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -117,6 +117,7 @@ def write_token_records(
         shard = TaskContext.get().partitionId()
         encoder = piece_encoder(tokenizer_file)
         width = 2 if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else 4
+        end = end_id.to_bytes(width, "little")
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         name = f"ids-{shard:06d}-{uuid.uuid4().hex}.records"
@@ -124,11 +125,9 @@ def write_token_records(
         for batch in batches:
             for a, b in text_slices(batch.column(1)):
                 out = out or store.open_output_stream(f"{path}/{name}")
-                cut = encoder.pieces([t or "" for t in batch.column(1).slice(a, b - a).to_pylist()])
-                known, firsts = encoder.learn(cut)
-                payloads = [b"".join((first, *map(known.__getitem__, parts[1:]), end))
-                            for first, parts in zip(firsts, cut, strict=True)]
-                records = frames([np.frombuffer(p, "<u4").astype(f"<u{width}").tobytes() for p in payloads])
+                ids, sizes = encoder.text_ids([t or "" for t in batch.column(1).slice(a, b - a).to_pylist()])
+                data, bounds = ids.astype(f"<u{width}").tobytes(), [0, *(width * np.cumsum(sizes)).tolist()]
+                records = frames([data[i:j] + end for i, j in pairwise(bounds)])
                 out.write(b"".join(records))
                 lengths = np.array([len(r) for r in records], np.int64)
                 tokens = (lengths - 16) // width

@@ -7,10 +7,7 @@ tokens a truncated text has and where a text must end to stay within a budget.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,56 +15,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import annotate
-from strata.llm.pieces import REMEMBERED, piece_encoder
+from strata.llm.pieces import Remembered, group_sizes, marked_pieces, piece_encoder, piece_parts
 
-# Where the supported tokenizers always begin a new word: at white space after a visible character
-# and at a punctuation mark after a letter or digit.
-CUT = re.compile(r"(?=[ \n])(?<=\S)|(?=[.,;:!?$%&#@*+=/()-])(?<=[^\W_])")
 # Longer than special tokens, so that none reaches from before a window to the end of a text.
 WINDOW = 64
+# Prefixes of words that a worker remembers.
+PREFIXES = 1_500_000
 
 
 class PrefixCounter:
-    """Where the token count of a text's prefixes changes, as (characters, tokens) pairs of 32-bit integers.
-
-    The last pair is that of the whole text.
-    """
+    """Tokens of every prefix of a text, as unsigned 32-bit integers, one for each character."""
 
     def __init__(self, path: str) -> None:
         self._encoder = piece_encoder(path)
-        self._known: dict[str, bytes] = {}
-        self._sizes: dict[str, int] = {}
-
-    def steps(self, texts: list[str]) -> tuple[list[int], list[bytes]]:
-        """Number of pieces of each text, and the steps of all pieces in order."""
-        cut = [CUT.split(text) for text in texts]
-        used = set(chain.from_iterable(cut))
-        wanted = list(used.difference(self._known))
-        if len(self._known) + len(wanted) > REMEMBERED:
-            self._known = {piece: self._known[piece] for piece in used.intersection(self._known)}
-        self._known.update(zip(wanted, self._fresh(wanted), strict=True))
-        return [len(parts) for parts in cut], [*map(self._known.__getitem__, chain.from_iterable(cut))]
-
-    def _fresh(self, texts: list[str]) -> Iterable[bytes]:
-        prefixes = {t[:i] for t in texts if len(t) <= WINDOW for i in range(1, len(t) + 1)}
-        new = list(prefixes.difference(self._sizes))
-        if len(self._sizes) + len(new) > REMEMBERED:
-            self._sizes = {p: self._sizes[p] for p in prefixes.intersection(self._sizes)}
-        words = [p for p in new if p[0] == " " and p[1:].isalpha() and max(p) < "\u0250"]
-        self._sizes.update(zip(words, self._encoder.word_sizes(words), strict=True))
-        others = [p for p in new if p not in self._sizes]
-        self._sizes.update(zip(others, map(len, self._encoder.encodings(others)), strict=True))
-        size = self._sizes.__getitem__
-        for text in texts:
-            counts = [size(text[:i]) for i in range(1, len(text) + 1)] if len(text) <= WINDOW else self._long(text)
-            steps, last = [], 0
-            for i, count in enumerate(counts, 1):
-                if count != last:
-                    steps += (i, count)
-                    last = count
-            if not steps or steps[-2] != len(text):
-                steps += (len(text), last)
-            yield np.array(steps, np.int32).tobytes()
+        self._pieces = Remembered(self._piece_counts)
+        self._parts = Remembered(self._part_counts)
+        self._forget()
+
+    def _forget(self) -> None:
+        # Every known prefix with its tokens and the row of the prefix before it, which is known too.
+        self._rows: dict[str, int] = {"": 0}
+        self._sizes, self._before = np.zeros(1, np.uint32), np.zeros(1, np.int64)
+
+    def counts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all prefixes of all texts in order, and the number of characters of each text."""
+        cut = marked_pieces(texts)
+        return _running(cut, *self._pieces.joined(cut))
+
+    def _piece_counts(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        parts = piece_parts(pieces)
+        return pieces, *_running(parts, *self._parts.joined(parts))
+
+    def _part_counts(self, parts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Parts by falling length, so that those with an n-th last character always come first."""
+        if len(self._rows) > PREFIXES:
+            self._forget()
+        long = [part for part in parts if len(part) > WINDOW]
+        short = sorted((part for part in parts if len(part) <= WINDOW), key=len, reverse=True)
+        self._learn(short)
+        sizes = np.fromiter(map(len, short), np.int64, len(short))
+        counts = np.zeros(int(sizes.sum()), np.uint32)
+        at, rows = np.cumsum(sizes) - 1, np.fromiter(map(self._rows.__getitem__, short), np.int64, len(short))
+        for back in range(int(sizes.max(initial=0))):
+            left = int(np.count_nonzero(sizes > back))
+            rows = rows[:left]
+            counts[at[:left] - back] = self._sizes[rows]
+            rows = self._before[rows]
+        others = [np.array(self._long(part), np.uint32) for part in long]
+        return short + long, np.concatenate([counts, *others]), np.concatenate([sizes, [*map(len, long)]]).astype(np.int64)
+
+    def _learn(self, parts: list[str]) -> None:
+        """Count the tokens of every new prefix of the parts."""
+        rows, new, before = self._rows, [], []
+        for part in parts:
+            while part not in rows:
+                rows[part] = len(rows)
+                new.append(part)
+                part = part[:-1]
+                before.append(rows.get(part, len(rows)))
+        self._sizes = np.concatenate([self._sizes, self._encoder.sizes(new).astype(np.uint32)])
+        self._before = np.concatenate([self._before, np.array(before, np.int64)])
 
     def _long(self, text: str) -> list[int]:
         """Tokens of every prefix of a long text, each encoded from a token shortly before its end.
@@ -97,6 +104,17 @@ class PrefixCounter:
         return counts
 
 
+def _running(groups: list[list[str]], counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the strings of each group as those of one text, and the number of characters of each group."""
+    strings = np.fromiter(map(len, groups), np.int64, len(groups))
+    ends, lasts = np.cumsum(sizes), np.cumsum(strings)
+    totals = np.zeros(len(sizes), np.int64)
+    totals[sizes > 0] = counts[ends[sizes > 0] - 1]
+    before = np.cumsum(totals) - totals
+    before -= np.repeat(before[lasts - strings], strings)
+    return counts + np.repeat(before.astype(np.uint32), sizes), group_sizes(groups, sizes)
+
+
 @lru_cache(maxsize=2)
 def _prefix_counter(path: str) -> PrefixCounter:
     """One counter for each worker process, so that pieces stay known between tasks."""
@@ -107,23 +125,22 @@ def _prefix_counts(tokenizer_file: str):
     counter = _prefix_counter(tokenizer_file)
 
     def count(texts: pa.Array) -> pa.Array:
-        pieces, steps = counter.steps([t or "" for t in texts.to_pylist()])
-        sizes = np.fromiter(map(len, steps), np.int64, len(steps)) // 8
-        pairs = np.frombuffer(b"".join(steps), np.int32).reshape(-1, 2).astype(np.int64)
-        ends = np.cumsum(pieces)
-        lasts = np.cumsum(sizes)[ends - 1] - 1
-        totals = pairs[np.cumsum(sizes) - 1]
-        before = np.cumsum(totals, axis=0) - totals
-        before -= np.repeat(before[ends - pieces], pieces, axis=0)
-        pairs += np.repeat(before, sizes, axis=0)
-        # A piece's last pair stays only where the count changes there or the text ends.
-        previous = np.concatenate([[0], pairs[:-1, 1]])
-        previous[lasts[:-1] + 1] = 0
-        kept = pairs[:, 1] != previous
-        kept[lasts] = True
-        bounds = pa.array(np.concatenate([[0], np.cumsum(kept)[lasts]]), pa.int32())
+        counts, sizes = counter.counts([t or "" for t in texts.to_pylist()])
+        ends = np.cumsum(sizes)
+        filled = sizes > 0
+        # A prefix is stored where the count changes or the text ends.
+        changes = np.diff(counts, prepend=np.uint32(0)) != 0
+        starts = (ends - sizes)[filled]
+        changes[starts] = counts[starts] != 0
+        changes[ends[filled] - 1] = True
+        at = np.flatnonzero(changes)
+        bounds = np.searchsorted(at, ends)
+        chars = at + 1 - np.repeat(ends - sizes, np.diff(bounds, prepend=0))
+        # An empty text has one prefix, itself.
+        chars, tokens = (np.insert(x, bounds[~filled], 0) for x in (chars, counts[at]))
+        offsets = pa.array(np.concatenate([[0], bounds + np.cumsum(~filled)]), pa.int32())
         return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(bounds, pa.array(pairs[kept, k], pa.int32())) for k in (0, 1)], names=["chars", "tokens"])
+            [pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (chars, tokens)], names=["chars", "tokens"])
 
     return count
 
