@@ -18,7 +18,7 @@ import numpy as np
 # A space between two characters that no tokenizer counts as white space.
 CUT = re.compile(r" (?=\S)(?<=\S )")
 # White space beside a space; without it every space is a cut.
-BLANK_AFTER, BLANK_BEFORE = re.compile(r" \s"), re.compile(r"\s ")
+BLANK = re.compile(r" (?:\s|(?<=\s ))")
 # Where the supported tokenizers begin a new word inside a piece: at white space after a visible
 # character and at a punctuation mark after a letter or digit.
 PART = re.compile(r"(?=[ \n])(?<=\S)|(?=[.,;:!?$%&#@*+=/()-])(?<=[^\W_])")
@@ -29,7 +29,7 @@ JOINED = 2000
 
 def space_pieces(texts: list[str]) -> list[list[str]]:
     """Texts cut into pieces; every piece but a text's first has lost the space before it."""
-    return [CUT.split(text) if BLANK_AFTER.search(text) or BLANK_BEFORE.search(text) else text.split(" ")
+    return [CUT.split(text) if BLANK.search(text) else text.split(" ")
             for text in texts]
 
 
@@ -122,10 +122,16 @@ class PieceEncoder:
         return ids, group_sizes(cut, sizes)
 
     def _piece_ids(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        # Most new pieces are known words with other marks or line ends around them.
-        parts = piece_parts(pieces)
-        ids, sizes = self._parts.joined(parts)
-        return pieces, ids, group_sizes(parts, sizes)
+        words, others = [], []
+        for piece in pieces:
+            (words if piece.isalpha() and max(piece) < "\u0250" else others).append(piece)
+        found = [self._joined([" " + word for word in words[at : at + JOINED]]) for at in range(0, len(words), JOINED)]
+        if others:
+            # Most of these are words that recur with other marks or line ends around them.
+            parts = piece_parts(others)
+            ids, sizes = self._parts.joined(parts)
+            found.append((ids, group_sizes(parts, sizes)))
+        return words + others, *map(np.concatenate, zip(*found, strict=True))
 
     def _part_ids(self, parts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         words, others = [], []
