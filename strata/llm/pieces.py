@@ -23,7 +23,7 @@ BLANK = re.compile(r" (?:\s|(?<=\s ))")
 # character and at a punctuation mark after a letter or digit.
 PART = re.compile(r"(?=[ \n])(?<=\S)|(?=[.,;:!?$%&#@*+=/()-])(?<=[^\W_])")
 # Strings that a worker remembers, and the integers it keeps for them.
-REMEMBERED, REMEMBERED_VALUES = 1_000_000, 1 << 24
+REMEMBERED, REMEMBERED_VALUES = 600_000, 1 << 24
 JOINED = 2000
 
 
