@@ -17,7 +17,7 @@ from strata.llm.contamination import benchmark_matches
 from strata.llm.line_templates import drop_recurring_lines
 from strata.llm.mixing import mix_sources
 from strata.llm.near_copies import Similarity, near_copy_components, one_of_each
-from strata.llm.neighbours import nearest_neighbours
+from strata.llm.neighbours import fit_hashes, nearest_neighbours
 from strata.llm.quality import fit_quality_model, score_quality
 from strata.llm.records import frames, read_token_records, unframed, with_corpus_starts, write_token_records
 from strata.llm.secret_scan import find_secrets, highest_entropy, span_list
@@ -320,3 +320,20 @@ def test_empty_tables_give_empty_results(spark, tokenizer_dir):
                score_quality(docs, fit_quality_model(docs, docs.select("doc_id", F.lit(1).alias("quality")))),
                nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), "id = 0")]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_vector_sample_is_merged_in_a_task(spark, monkeypatch):
+    frame = type(spark.range(1))
+    collect, plans = frame.collect, []
+
+    def watched(df):
+        if df.columns == ["vector"]:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return collect(df)
+
+    monkeypatch.setattr(frame, "collect", watched)
+    monkeypatch.setattr("strata.llm.neighbours.SAMPLE_ROWS", 10)
+    vectors = spark.range(0, 200, 1, 12).selectExpr("id", "array(double(id), 1D) AS vector")
+    assert fit_hashes(vectors, 2, 200).sample.shape == (10, 2)
+    # A sorted limit that is collected sends as many rows from every partition.
+    assert len(plans) == 1 and "TakeOrdered" not in plans[0]
