@@ -4,7 +4,7 @@ The curated table holds one row per event, identified by (sessionId,
 itemInSession). Rows compete by (receivedTs, ts, page), then by their other
 columns; keeping the greatest is associative and idempotent. So each arrival
 day keeps its own winners in a partition of its own, and the table is the
-winners over all partitions: one grouped aggregate, reduced map-side.
+winners over all partitions: one grouped aggregate.
 
 Applying a day again replaces its partition with the same rows, and a failed
 day leaves no partition, so a rerun resumes without loss. Rows with no event
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.time import MILLIS_PER_DAY, date_from_millis, day_number_from_millis
@@ -24,40 +24,53 @@ from strata.session import fresh_dir
 
 EVENT_ID = ["sessionId", "itemInSession"]
 PRECEDENCE = ["receivedTs", "ts", "page"]
+# Tasks, and so files, that an arrival day is written by at most.
+DAY_SLICES = 16
 
 
 def winners(rows: DataFrame, key: list[str] = EVENT_ID, precedence: list[str] = PRECEDENCE) -> DataFrame:
     """One row per key: the one with the greatest precedence tuple; rows
     still tied are ordered by their remaining columns (a value beats NULL),
-    so the choice never depends on arrival or partitioning.
+    so the choice never depends on arrival or partitioning."""
+    order = list(precedence) + [c for c in rows.columns if c not in precedence and c not in key]
+    best = rows.groupBy(*key).agg(F.max(F.struct(*order)).alias("__w"))
+    return best.select(*key, "__w.*").select(*rows.columns)
 
-    ``max_by`` over a struct is a partial aggregate, so re-sent copies of an
-    event are reduced map-side before the shuffle."""
-    cols = list(rows.columns)
-    order = list(precedence) + [c for c in cols if c not in precedence and c not in key]
-    best = F.max_by(F.struct(*cols), F.struct(*order))
-    return rows.groupBy(*key).agg(best.alias("__w")).select("__w.*").select(*cols)
 
+def session_stretch() -> Column:
+    """A number shared by up to 1,000 neighbouring events of a session.
 
-def replace_partitions(rows: DataFrame, table: str, *by: str) -> None:
-    """Write ``rows`` to a table partitioned by ``by``. Partitions they fall into are replaced, others stay.
+    Rows dealt by it keep a session's events side by side, whose repeated user fields then
+    take little room in a shuffle, while a very long session still falls to several tasks."""
+    return F.xxhash64("sessionId", F.floor(F.col("itemInSession") / 1000))
+
+
+def dealt_for_days(rows: DataFrame, *by: str) -> DataFrame:
+    """``rows`` shuffled so that a day named by ``by`` falls to at most ``DAY_SLICES`` tasks, all copies of an event to one.
 
-    Rebalancing gives each partition files of an even size: few for a small one, many for a large one."""
-    (rows.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*by).parquet(table))
+    Grouped by ``by``, ``slice`` and the event, they can be reduced and written as they lie."""
+    return rows.withColumn("slice", F.pmod(session_stretch(), F.lit(DAY_SLICES))).repartition(*by, "slice")
+
+
+def replace_partitions(rows: DataFrame, table: str, *by: str) -> None:
+    """Write ``rows`` to a table partitioned by ``by``. Partitions they fall into are replaced, others stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table)
 
 
 def merge_arrivals(arrived: DataFrame, root: str) -> None:
     """Add whole arrival days of the log to the curated table under ``root``."""
     known = F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull()
     rows = arrived.withColumn("arrived", date_from_millis("receivedTs"))
-    replace_partitions(winners(rows.where(known), ["arrived", *EVENT_ID]), f"{root}/events", "arrived")
-    replace_partitions(rows.where(~known), f"{root}/quarantine", "arrived")
+    best = winners(dealt_for_days(rows.where(known), "arrived"), ["arrived", "slice", *EVENT_ID])
+    replace_partitions(best.drop("slice"), f"{root}/events", "arrived")
+    replace_partitions(rows.where(~known).hint("rebalance", "arrived"), f"{root}/quarantine", "arrived")
 
 
 def curated_table(spark: SparkSession, root: str) -> DataFrame:
     """The latest row of every event."""
-    return winners(spark.read.parquet(f"{root}/events").drop("arrived"))
+    events = spark.read.parquet(f"{root}/events").drop("arrived")
+    dealt = events.withColumn("stretch", session_stretch()).repartition("stretch")
+    return winners(dealt, ["stretch", *EVENT_ID]).drop("stretch")
 
 
 def arrival_steps(log: DataFrame, single_days: int = 3) -> Iterator[DataFrame]:

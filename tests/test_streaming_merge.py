@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strata.plans import log_merge as M
 from strata.plans.listen_log import LISTEN_LOG_SCHEMA
 from strata.streaming import listen_log as S
+from tests.test_plans import plan_of
 
 DAY = 86_400_000
 HOUR = 3_600_000
@@ -114,6 +115,15 @@ def test_merge_keeps_latest_row_and_is_rerunnable(spark, work):
         assert spark.read.parquet(f"{root}/quarantine").count() == 1
 
 
+def test_merge_shuffles_every_row_once(spark, work):
+    log = spark.createDataFrame(BATCH_1 + BATCH_2 + BATCH_3, LISTEN_LOG_SCHEMA)
+    M.merge_arrivals(log, f"{work}/curated")
+    written = M.winners(M.dealt_for_days(log.withColumn("arrived", F.col("receivedTs") % 3), "arrived"), ["arrived", "slice", *M.EVENT_ID])
+    for rows in (M.curated_table(spark, f"{work}/curated"), written):
+        above, *below = plan_of(rows).split("Exchange")
+        assert len(below) == 1 and "Aggregate" in above and "Aggregate" not in below[0]
+
+
 def test_arrival_steps_cover_the_log_once(spark):
     log = spark.createDataFrame(BATCH_1 + BATCH_2 + BATCH_3, LISTEN_LOG_SCHEMA)
     steps = list(M.arrival_steps(log, single_days=2))
