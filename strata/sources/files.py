@@ -154,11 +154,11 @@ def ingest_json_lines(
     hold exactly one JSON object (blank lines, trailing text or a second
     object included) goes to ``quarantine`` as
     text. Field names match exactly; missing fields are NULL and unknown ones
-    ignored. The parsed lines are checkpointed into the shared folder, so each
+    ignored. The parsed lines are stored compressed in the shared folder, so each
     line is parsed once although it feeds two outputs; only malformed lines
     keep their text there.
     """
-    from strata.session import checkpointed
+    from strata.session import stored
 
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -175,7 +175,7 @@ def ingest_json_lines(
     single = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit("]"))) == 1
     whole = F.coalesce((F.json_object_keys(wrapped) == F.array(F.lit("r"))) & single, F.lit(False))
     bad = F.col("r").isNull() | F.col("r.__corrupt").isNotNull() | ~whole
-    parsed = checkpointed(parsed.select("r", bad.alias("__bad"), F.when(bad, F.col("value")).alias("value")))
+    parsed = stored(parsed.select("r", bad.alias("__bad"), F.when(bad, F.col("value")).alias("value")), "parsed_lines")
     good = parsed.where(~F.col("__bad")).select(*[F.col(f"r.`{f.name}`").alias(f.name) for f in schema.fields])
     good.write.mode(_mode(overwrite)).parquet(target)
     parsed.where(F.col("__bad")).select("value").write.mode(_mode(overwrite)).text(quarantine)
