@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.time import date_from_millis
 from strata.plans.listen_log import DOWNGRADE, PLAY, known_user_events, read_log
 from strata.plans.listeners import EVENT
-from strata.plans.log_merge import arrival_steps, replace_partitions
+from strata.plans.log_merge import arrival_steps, dealt_for_days, replace_partitions, session_stretch
 from strata.session import fresh_dir
 
 DAILY_REPORT_SQL = """
@@ -29,9 +29,13 @@ FROM e GROUP BY ALL
 """
 
 
-def _events(rows: DataFrame, *partition: str) -> DataFrame:
-    """One row per event, with the largest length of its copies."""
-    return rows.groupBy(*partition, *EVENT).agg(F.max(F.when(~F.isnan("length"), F.col("length"))).alias("length"))
+def single_events(dealt: DataFrame, *partition: str) -> DataFrame:
+    """One row per event, with the largest length of its copies.
+
+    Rows come already dealt by ``slice``: a task then holds a part of the shuffle, and not
+    all events of the file it happens to read."""
+    length = F.max(F.when(~F.isnan("length"), F.col("length"))).alias("length")
+    return dealt.groupBy(*partition, "slice", *EVENT).agg(length).drop("slice")
 
 
 def usage_by_day(events: DataFrame) -> DataFrame:
@@ -53,9 +57,11 @@ def apply_arrivals(arrived: DataFrame, root: str) -> None:
     touched = [r.day for r in rows.select("day").distinct().collect()]
     if not touched:
         return
-    replace_partitions(_events(rows, "day", "arrived"), f"{root}/events", "day", "arrived")
+    events = single_events(dealt_for_days(rows, "day", "arrived"), "day", "arrived")
+    replace_partitions(events, f"{root}/events", "day", "arrived")
     kept = spark.read.parquet(f"{root}/events").where(F.col("day").isin(touched))
-    replace_partitions(usage_by_day(_events(kept, "day")), f"{root}/report", "day")
+    dealt = kept.withColumn("slice", session_stretch()).repartition("slice")
+    replace_partitions(usage_by_day(single_events(dealt, "day")).hint("rebalance", "day"), f"{root}/report", "day")
 
 
 def daily_listening_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,8 +15,10 @@ from strata.plans import artists as A
 from strata.plans import daily_report as R
 from strata.plans import listeners as N
 from strata.plans.listen_log import read_log
+from strata.plans.log_merge import dealt_for_days
 from strata.session import fresh_dir
 from tests.helpers import assert_same_rows, duck_rows
+from tests.test_plans import plan_of
 
 DAY = 86_400_000
 CASES = [(A.related_artists, A.RELATED_ARTISTS_SQL), (R.daily_listening_report, R.DAILY_REPORT_SQL),
@@ -65,6 +67,13 @@ def test_report_is_the_same_by_single_days_and_at_once(spark, odd_dir):
     assert_same_rows(*reports, columns=reports[0].columns)
 
 
+def test_report_reduces_events_only_after_dealing_them(spark, tables_dir):
+    log = read_log(spark, tables_dir).withColumn("day", F.col("ts") % 3)
+    above, *below = plan_of(R.single_events(dealt_for_days(log, "day"), "day")).split("Exchange")
+    # An aggregate below the shuffle would hold the events of a whole file split.
+    assert len(below) == 1 and "Aggregate" in above and "Aggregate" not in below[0]
+
+
 def test_latest_value_equals_a_plain_window(spark):
     rng = random.Random(2)
     # One user has nine tenths of the rows; many share a time.
