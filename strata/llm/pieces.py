@@ -11,9 +11,12 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain, compress, repeat
 
 import numpy as np
+import pyarrow as pa
+
+from strata.llm.shingles import text_buffers
 
 # A space between two characters that no tokenizer counts as white space.
 CUT = re.compile(r" (?=\S)(?<=\S )")
@@ -22,6 +25,13 @@ BLANK = re.compile(r" (?:\s|(?<=\s ))")
 # Where the supported tokenizers begin a new word inside a piece: at white space after a visible
 # character and at a punctuation mark after a letter or digit.
 PART = re.compile(r"(?=[ \n])(?<=\S)|(?=[.,;:!?$%&#@*+=/()-])(?<=[^\W_])")
+OPENED_WORD = re.compile("[ \n][A-Za-z\u00AA\u00B5\u00BA\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+")
+# The same cuts on bytes. One falls between two bytes whose codes share a bit: 1 for white space after a visible
+# character, 2 for a mark after a letter or digit, 4 where the character before is not ASCII and has to be looked at.
+_BEGINS, _ENDS = np.zeros(256, np.uint8), np.zeros(256, np.uint8)
+_BEGINS[[*b" \n"]], _BEGINS[[*b".,;:!?$%&#@*+=/()-"]] = 5, 6
+_ENDS[0x21:0x7F], _ENDS[0x80:] = 1, 4
+_ENDS[[x for x in range(128) if chr(x).isalnum()]] = 3
 # Strings that a worker remembers, and the integers it keeps for them.
 REMEMBERED, REMEMBERED_VALUES = 600_000, 1 << 24
 JOINED = 2000
@@ -35,17 +45,57 @@ def space_pieces(texts: list[str]) -> list[list[str]]:
 
 def opens_word(text: str) -> bool:
     """Whether a text is a space or line end and Latin letters, so that many such texts can be encoded as one."""
-    return text[:1] in (" ", "\n") and text[1:].isalpha() and max(text) < "\u0250"
+    return OPENED_WORD.fullmatch(text) is not None
+
+
+def _cut_after(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a text can be cut at each of these places, which follow a character that is not ASCII."""
+    last, second, third = data[at - 1], data[at - 2], data[np.maximum(at - 3, 0)]
+    white = (((second == 0xC2) & ((last == 0x85) | (last == 0xA0))) | ((third == 0xE1) & (second == 0x9A))
+             | ((third == 0xE2) & ((second == 0x81) | (second == 0x80) & ((last <= 0x8A) | (last >= 0xA8))))
+             | ((third == 0xE3) & (second == 0x80) & (last == 0x80)))
+    # Latin and Cyrillic letters; after others a mark stays with its word.
+    letter = (((second >= 0xC3) & (second <= 0xC9) & ~((second == 0xC3) & ((last == 0x97) | (last == 0xB7))))
+              | (second == 0xD0) | (second == 0xD1))
+    return np.where(_BEGINS[data[at]] == 5, ~white, letter)
+
+
+def text_parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Whole texts cut into words and marks, and the first part of each text (one extra end).
+
+    The parts share the texts' bytes.
+    """
+    data, offsets = text_buffers(texts)
+    codes = np.zeros(len(data), np.uint8)
+    codes[1:] = _BEGINS[data[1:]] & _ENDS[data[:-1]]
+    unsure = np.flatnonzero(codes == 4)
+    codes[unsure] = _cut_after(data, unsure)
+    codes[offsets[:-1][offsets[:-1] < len(data)]] = 1
+    starts = np.flatnonzero(codes)
+    parts = pa.LargeStringArray.from_buffers(
+        len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data))
+    return parts, np.searchsorted(starts, offsets)
+
+
+def laid_out(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of each row in turn, and how many it has; row i has those from ``ends[i]`` to ``ends[i + 1]``."""
+    firsts = ends[rows]
+    sizes = ends[rows + 1] - firsts
+    stops = np.cumsum(sizes)
+    return values[np.arange(stops[-1]) + np.repeat(firsts - stops + sizes, sizes)], sizes
 
 
 class Remembered:
     """Unsigned 32-bit integers for each of many strings, laid end to end and found by string.
 
     ``find`` takes new strings and gives them in any order, with all their integers and how many each has.
+    ``most`` strings are kept.
     """
 
-    def __init__(self, find: Callable[[list[str]], tuple[list[str], np.ndarray, np.ndarray]]) -> None:
-        self._find = find
+    def __init__(
+        self, find: Callable[[list[str]], tuple[list[str], np.ndarray, np.ndarray]], most: int = REMEMBERED
+    ) -> None:
+        self._find, self._most = find, most
         self._forget()
 
     def _forget(self) -> None:
@@ -57,7 +107,7 @@ class Remembered:
         strings = [*chain.from_iterable(groups)]
         rows = self._found(strings)
         unknown = np.flatnonzero(rows < 0).tolist()
-        if unknown and (len(self._rows) + len(unknown) > REMEMBERED or len(self._values) > REMEMBERED_VALUES):
+        if unknown and (len(self._rows) + len(unknown) > self._most or len(self._values) > REMEMBERED_VALUES):
             self._forget()
             rows, unknown = np.empty(len(strings), np.int64), range(len(strings))
         if unknown:
@@ -67,10 +117,7 @@ class Remembered:
             self._values = np.concatenate([self._values, values])
             self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
             rows[unknown] = self._found(missing)
-        firsts = self._ends[rows]
-        sizes = self._ends[rows + 1] - firsts
-        ends = np.cumsum(sizes)
-        return self._values[np.arange(ends[-1]) + np.repeat(firsts - ends + sizes, sizes)], sizes
+        return laid_out(self._values, self._ends, rows)
 
     def _found(self, strings: list[str]) -> np.ndarray:
         return np.fromiter(map(self._rows.get, strings, repeat(-1)), np.int64, len(strings))
@@ -106,8 +153,7 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._pieces = Remembered(self._piece_ids)
-        self._parts = Remembered(self._part_ids)
+        self._parts = Remembered(self._part_ids, 2 * REMEMBERED)
         self.vocabulary = self._tokenizer.get_vocab_size()
         names = [self._tokenizer.id_to_token(i) or "" for i in range(self.vocabulary)]
         # Byte-level vocabularies write a space and a line end as these letters: a token that begins so begins a word.
@@ -115,28 +161,20 @@ class PieceEncoder:
         # Other vocabularies mark the token that ends a word.
         self._closes = np.array([name.endswith("</w>") for name in names])
 
-    def text_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in order, and how many each text has."""
-        cut = marked_pieces(texts)
-        ids, sizes = self._pieces.joined(cut)
-        return ids, group_sizes(cut, sizes)
-
-    def _piece_ids(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        words, others = [], []
-        for piece in pieces:
-            (words if piece.isalpha() and max(piece) < "\u0250" else others).append(piece)
-        found = [self._joined([" " + word for word in words[at : at + JOINED]]) for at in range(0, len(words), JOINED)]
-        if others:
-            # Most of these are words that recur with other marks or line ends around them.
-            parts = piece_parts(others)
-            ids, sizes = self._parts.joined(parts)
-            found.append((ids, group_sizes(parts, sizes)))
-        return words + others, *map(np.concatenate, zip(*found, strict=True))
+    def text_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in order, and how many each text has; null is empty."""
+        parts, firsts = text_parts(texts)
+        if not len(parts):
+            return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
+        # Most words recur within the texts at hand: only distinct ones are looked up.
+        coded = parts.dictionary_encode()
+        values, sizes = self._parts.joined([coded.dictionary.to_numpy(zero_copy_only=False).tolist()])
+        ids, sizes = laid_out(values, np.append(0, np.cumsum(sizes)), coded.indices.to_numpy())
+        return ids, np.diff(np.append(0, np.cumsum(sizes))[firsts])
 
     def _part_ids(self, parts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        words, others = [], []
-        for part in parts:
-            (words if opens_word(part) else others).append(part)
+        opened = [*map(OPENED_WORD.fullmatch, parts)]
+        words, others = [*compress(parts, opened)], [p for p, word in zip(parts, opened, strict=True) if not word]
         found = [self._joined(words[at : at + JOINED]) for at in range(0, len(words), JOINED)] + [self._apart(others)]
         return words + others, *map(np.concatenate, zip(*found, strict=True))
 

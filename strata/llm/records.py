@@ -125,7 +125,7 @@ def write_token_records(
         for batch in batches:
             for a, b in text_slices(batch.column(1)):
                 out = out or store.open_output_stream(f"{path}/{name}")
-                ids, sizes = encoder.text_ids([t or "" for t in batch.column(1).slice(a, b - a).to_pylist()])
+                ids, sizes = encoder.text_ids(batch.column(1).slice(a, b - a))
                 data, bounds = ids.astype(f"<u{width}").tobytes(), [0, *(width * np.cumsum(sizes)).tolist()]
                 records = frames([data[i:j] + end for i, j in pairwise(bounds)])
                 out.write(b"".join(records))

@@ -8,6 +8,8 @@ import random
 import re
 from math import dist, log2
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from strata.llm.line_templates import drop_recurring_lines
 from strata.llm.mixing import mix_sources
 from strata.llm.near_copies import Similarity, near_copy_components, one_of_each
 from strata.llm.neighbours import fit_hashes, nearest_neighbours
+from strata.llm.pieces import PieceEncoder
 from strata.llm.quality import fit_quality_model, score_quality
 from strata.llm.records import frames, read_token_records, unframed, with_corpus_starts, write_token_records
 from strata.llm.secret_scan import find_secrets, highest_entropy, span_list
@@ -179,6 +182,20 @@ def test_every_prefix_has_its_exact_count(spark, tokenizer_dir):
             assert row.counts == counts and row.cut == max(c for c, n in enumerate(counts) if n <= 20)
 
 
+def test_words_are_encoded_once_whatever_stands_around_them(tokenizer_dir, monkeypatch):
+    encoder, encoded = PieceEncoder(os.path.join(tokenizer_dir, "byte_bpe_50k.json")), []
+    library = encoder.encodings
+    monkeypatch.setattr(encoder, "encodings", lambda texts: encoded.extend(texts) or library(texts))
+    encoder.text_ids(pa.array(["so it begins and, in time, ends."]))
+    encoder.text_ids(pa.array(["x and begins, time; it in ends!"]))
+    assert [sum(text.count(word) for text in encoded) for word in (" begins", " and", " time", " ends")] == [1] * 4
+    rng = random.Random(5)
+    signs = [*" \n\t\r\u00a0\u2003\u2028\u3000\u0085\x1cabé×Жж中1٣½²_,.!(-…—'\u0301\U0001f600\x00", "  ", "'s", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 14))) for _ in range(20_000)]
+    ids, sizes = encoder.text_ids(pa.array([*texts, None]))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [*[x.ids for x in library(texts)], []]
+
+
 def test_token_records_round_trip_in_any_order(spark, tokenizer_dir):
     path, texts = os.path.join(tokenizer_dir, "byte_bpe_50k.json"), odd_texts() + TRICKY
     docs, folder = table(spark, texts), fresh_dir(spark, "record_test")
