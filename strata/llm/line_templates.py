@@ -27,7 +27,10 @@ from strata.session import checkpointed, fresh_dir
 LEADING_TOKENS = 3
 LEAST_AGREEMENT = 0.6
 VARIABLE = np.uint64(1)
-_LINE = "array<struct<place: int, leaf: long, line: long, tokens: binary>>"
+# Bits of the filter of shared leaves: 2 MB. More leaves let more lines pass, which a join then removes.
+FILTER_BITS = 1 << 24
+_LINE = "array<struct<place: int, leaf: long, line: long, long: boolean>>"
+_TOKENS = "array<struct<leaf: long, line: long, tokens: binary>>"
 
 
 def masked_tokens(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,10 +50,21 @@ def _sequence_hashes(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
-def _parsed(min_tokens: int):
-    """Lines of each text with enough tokens, as (place, leaf, line hash, token hashes).
+def _leaf_filter(leaves: DataFrame) -> np.ndarray:
+    """A bit for each of FILTER_BITS remainders of a leaf, set where a leaf has it."""
+    at = F.pmod("leaf", F.lit(FILTER_BITS))
+    bits = leaves.groupBy(F.floor(at / 8).cast("int").alias("byte")).agg(
+        F.bit_or(F.expr("shiftleft(1, cast(leaf & 7 as int))")).alias("bits")).toArrow()
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    out[bits["byte"].to_numpy()] = bits["bits"].to_numpy()
+    return out
 
-    Tokens are kept as the upper half of their hashes, which is 0 for a variable one.
+
+def _parsed(min_tokens: int, long_line: int, shared: np.ndarray | None = None):
+    """Lines of each text with enough tokens, as (place, leaf, line hash, whether it is long).
+
+    With a filter of leaves only their lines come, as (leaf, line hash, token hashes). Tokens are
+    kept as the upper half of their hashes, which is 0 for a variable one.
     """
 
     def parse(texts: pa.Array) -> pa.Array:
@@ -70,11 +84,20 @@ def _parsed(min_tokens: int):
         bare = np.flatnonzero(words[1:][kept] == words[:-1][kept])
         leaf[bare] = mix(_sequence_hashes(*word_hashes(flat.take(pa.array(kept[bare])), fold_case=False)) ^ leaf[bare])
         line = mix(_sequence_hashes(tokens, bounds)[kept] + leaf)
-        short = (tokens >> np.uint64(32)).astype(np.uint32)
-        own = [short[a:b].tobytes() for a, b in zip(bounds[:-1][kept], bounds[1:][kept], strict=True)]
-        values = pa.StructArray.from_arrays(
-            [pa.array(place[kept], pa.int32()), pa.array(leaf.view(np.int64)), pa.array(line.view(np.int64)),
-             pa.array(own, pa.binary())], names=["place", "leaf", "line", "tokens"])
+        if shared is None:
+            columns = {"place": pa.array(place[kept], pa.int32())}
+        else:
+            at = (leaf % np.uint64(FILTER_BITS)).astype(np.int64)
+            passing = np.flatnonzero(shared[at >> 3] >> (at & 7) & 1)
+            kept, leaf, line, columns = kept[passing], leaf[passing], line[passing], {}
+        columns |= {"leaf": pa.array(leaf.view(np.int64)), "line": pa.array(line.view(np.int64))}
+        if shared is None:
+            columns["long"] = pa.array(sizes[kept] >= long_line)
+        else:
+            short = (tokens >> np.uint64(32)).astype(np.uint32)
+            own = [short[a:b].tobytes() for a, b in zip(bounds[:-1][kept], bounds[1:][kept], strict=True)]
+            columns["tokens"] = pa.array(own, pa.binary())
+        values = pa.StructArray.from_arrays([*columns.values()], names=[*columns])
         counts = np.bincount(owner[kept], minlength=len(texts))
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), values)
 
@@ -125,19 +148,22 @@ def drop_recurring_lines(
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in (docs.columns if keep is None else keep)]).alias("doc"),
                         F.col(f"`{id_col}`").cast("long").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     folder = fresh_dir(spark, "parsed_lines")
-    parsed = annotate(keyed, "text", lambda: _parsed(min_tokens), _LINE, keep=["id", "text_key"])
+    parsed = annotate(keyed, "text", lambda: _parsed(min_tokens, long_line), _LINE, keep=["id", "text_key"])
     parsed.select("doc.id", "doc.text_key", F.explode("result").alias("l")).select("id", "text_key", "l.*").write.parquet(folder)
     lines = spark.read.parquet(folder)
     # Only leaves that enough texts reach can hold a recurring template. The least and the greatest
     # text of a leaf tell most of the others apart before texts are counted.
-    is_long = F.octet_length("tokens") >= long_line * np.dtype(np.uint32).itemsize
-    reached = (lines.select("leaf", "text_key", is_long.alias("long")).groupBy("leaf")
+    reached = (lines.select("leaf", "text_key", "long").groupBy("leaf")
                .agg(F.min("text_key").alias("a"), F.max("text_key").alias("b"), F.first("long").alias("long"))
                .where("a <> b").select("leaf", "long"))
     enough = F.when(F.col("long"), min(2, min_documents)).otherwise(min_documents)
     shared = lines.select("leaf", "text_key").join(reached, "leaf")
-    busy = shared.distinct().groupBy("leaf", "long").count().where(F.col("count") >= enough)
-    distinct = (lines.join(busy.select("leaf"), "leaf").groupBy("leaf", "line").agg(F.min("tokens").alias("tokens")))
+    busy = checkpointed(shared.distinct().groupBy("leaf", "long").count().where(F.col("count") >= enough).select("leaf"))
+    # All tokens together are as large as the texts, so texts are parsed again for those of busy leaves.
+    held = _leaf_filter(busy)
+    tokens = annotate(keyed, "text", lambda: _parsed(min_tokens, long_line, held), _TOKENS, keep=["id"])
+    distinct = (tokens.select(F.explode("result").alias("l")).select("l.*").groupBy("leaf", "line")
+                .agg(F.min("tokens").alias("tokens")).join(busy, "leaf"))
     templates = checkpointed(distinct.select("leaf", "line", "tokens").repartition("leaf")
                              .sortWithinPartitions("leaf", "line").mapInArrow(
                                  lambda batches: _grouped(batches, long_line), "line long, template long, long boolean"))

@@ -7,6 +7,7 @@ import os
 import random
 import re
 from math import dist, log2
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -307,6 +308,17 @@ def test_long_line_recurs_from_two_texts_on(spark):
     assert [r.text for r in found] == [texts[0], texts[1].replace(f"{passage}\n", "")]
 
 
+def test_stored_lines_are_small_beside_their_texts(spark, monkeypatch):
+    folders = []
+    monkeypatch.setattr("strata.llm.line_templates.fresh_dir",
+                        lambda *args: folders.append(fresh_dir(*args)) or folders[-1])
+    rng = random.Random(8)
+    texts = ["\n".join(words(rng, 40) for _ in range(40)) for _ in range(60)]
+    assert {r.n_dropped for r in drop_recurring_lines(table(spark, texts)).collect()} == {0}
+    stored = sum(f.stat().st_size for f in Path(folders[0].removeprefix("file:")).rglob("*.parquet"))
+    assert 0 < stored < sum(map(len, texts)) / 3
+
+
 def test_archive_records_refer_to_their_response(spark):
     page = "<title>A &amp; B</title><script>x<y</script><p>Hello<br>w&ouml;rld <a href='/n'>next</a><!-- no --><style>open"
     assert plain_text(page) == "A & B\nHello\nwörld next"
