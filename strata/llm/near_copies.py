@@ -37,7 +37,9 @@ from strata.session import checkpointed, fresh_dir
 BANDS = 48
 BLOCK_ROWS = 2048
 BLOCK_NGRAMS = 4_000_000
-COLUMN_SLICE = 4096
+COLUMN_SLICE = 1024
+RANGE_NGRAMS = 1 << 18
+STRIP_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -167,31 +169,55 @@ def _planned_blocks(members: DataFrame, like: Similarity) -> DataFrame:
             .select("set_key", "id", "text_key", blocks.alias("blocks")))
 
 
+def _by_hash_range(sets: list[np.ndarray], ranges: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(row, n-gram) of all entries, one range of n-gram hashes after another. Sets are sorted."""
+    edges = np.array([2**64 * k // ranges for k in range(1, ranges)], np.uint64)
+    cuts = np.array([[0, *np.searchsorted(s, edges), len(s)] for s in sets], np.int64)
+    for low, high in zip(cuts.T[:-1], cuts.T[1:], strict=True):
+        yield (np.repeat(np.arange(len(sets)), high - low),
+               np.concatenate([s[i:j] for s, i, j in zip(sets, low, high, strict=True)]))
+
+
+def _numbered(rows: np.ndarray, columns: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and new numbers of the entries, by number; columns whose number is -1 are left out."""
+    columns = numbers[columns]
+    order = np.argsort(columns, kind="stable")[np.count_nonzero(columns < 0) :]
+    return rows[order], columns[order]
+
+
+def _dense(rows: np.ndarray, columns: np.ndarray, low: int, n: int) -> np.ndarray:
+    """The slice of columns from ``low`` on as a matrix of ``n`` rows."""
+    i, j = np.searchsorted(columns, [low, low + COLUMN_SLICE])
+    piece = np.zeros((n, COLUMN_SLICE), np.float32)
+    piece[rows[i:j], columns[i:j] - low] = 1
+    return piece
+
+
 def overlap_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Shared n-grams of every left and right set: a sparse product, summed over slices of columns."""
+    """Shared n-grams of every left and right set: a sparse product, summed over slices of columns.
+
+    Columns are numbered within a range of hashes and rows are multiplied in strips, so that
+    little memory is needed beside the sets and the counts.
+    """
     counts = np.zeros((len(left), len(right)), np.float32)
-    a, b = np.concatenate(left), np.concatenate(right)
-    columns, at = np.unique(np.concatenate([a, b]), return_inverse=True)
-    in_a = np.zeros(len(columns), bool)
-    in_a[at[: len(a)]] = True
-    in_b = np.zeros(len(columns), bool)
-    in_b[at[len(a) :]] = True
-    met = in_a & in_b if left is not right else np.bincount(at[: len(a)], minlength=len(columns)) > 1
-    dense = np.cumsum(met) - 1
-    rows_a, rows_b = (np.repeat(np.arange(len(x)), [len(s) for s in x]) for x in (left, right))
-    cols_a, cols_b = at[: len(a)], at[len(a) :]
-    keep_a, keep_b = met[cols_a], met[cols_b]
-    rows_a, cols_a, rows_b, cols_b = rows_a[keep_a], dense[cols_a[keep_a]], rows_b[keep_b], dense[cols_b[keep_b]]
-    order_a, order_b = np.argsort(cols_a, kind="stable"), np.argsort(cols_b, kind="stable")
-    rows_a, cols_a, rows_b, cols_b = rows_a[order_a], cols_a[order_a], rows_b[order_b], cols_b[order_b]
-    for low in range(0, int(met.sum()), COLUMN_SLICE):
-        sides = []
-        for rows, cols, n in ((rows_a, cols_a, len(left)), (rows_b, cols_b, len(right))):
-            i, j = np.searchsorted(cols, [low, low + COLUMN_SLICE])
-            piece = np.zeros((n, COLUMN_SLICE), np.float32)
-            piece[rows[i:j], cols[i:j] - low] = 1
-            sides.append(piece)
-        counts += sides[0] @ sides[1].T
+    same = left is right
+    ranges = (sum(map(len, left)) + sum(map(len, right))) // RANGE_NGRAMS + 1
+    parts = _by_hash_range(left, ranges)
+    pairs = ((x, x) for x in parts) if same else zip(parts, _by_hash_range(right, ranges), strict=True)
+    for (rows_a, a), (rows_b, b) in pairs:
+        columns, at = np.unique(a if same else np.concatenate([a, b]), return_inverse=True)
+        in_a = np.bincount(at[: len(a)], minlength=len(columns))
+        # Within one list, a column counts only where two sets share it.
+        in_b = in_a - 1 if same else np.bincount(at[len(a) :], minlength=len(columns))
+        met = (in_a > 0) & (in_b > 0)
+        numbers = np.where(met, np.cumsum(met) - 1, -1)
+        own_a = _numbered(rows_a, at[: len(a)], numbers)
+        own_b = own_a if same else _numbered(rows_b, at[len(a) :], numbers)
+        for low in range(0, int(met.sum()), COLUMN_SLICE):
+            one = _dense(*own_a, low, len(left))
+            other = one if same else _dense(*own_b, low, len(right))
+            for i in range(0, len(left), STRIP_ROWS):
+                counts[i : i + STRIP_ROWS] += one[i : i + STRIP_ROWS] @ other.T
     return counts
 
 
@@ -217,12 +243,16 @@ def block_links(keys: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], lik
     left = [sets[i] for i in groups[0]]
     right = left if groups[0] is groups[1] else [sets[i] for i in groups[1]]
     sizes = np.array([len(s) for s in sets], np.float64)
-    shared = overlap_counts(left, right).astype(np.float64)
-    total = sizes[groups[0]][:, None] + sizes[groups[1]][None, :]
-    near = shared * (like.numerator + like.denominator) >= like.numerator * total
+    shared = overlap_counts(left, right)
     linked = np.zeros((len(keys), len(keys)), bool)
-    linked[np.ix_(*groups)] = near
-    return [(int(keys[a]), int(keys[b])) for a, b in _forest(linked | linked.T)]
+    for i in range(0, len(left), STRIP_ROWS):
+        rows = groups[0][i : i + STRIP_ROWS]
+        total = sizes[rows][:, None] + sizes[groups[1]][None, :]
+        near = shared[i : i + STRIP_ROWS].astype(np.float64) * (like.numerator + like.denominator) >= like.numerator * total
+        linked[np.ix_(rows, groups[1])] = near
+        linked[np.ix_(groups[1], rows)] = near.T
+    del shared
+    return [(int(keys[a]), int(keys[b])) for a, b in _forest(linked)]
 
 
 def _linked(batches: Iterator[pa.RecordBatch], like: Similarity) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ All texts, ids and credentials here are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 from math import dist, log2
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from strata.llm.components import connected_components
 from strata.llm.contamination import benchmark_matches
 from strata.llm.line_templates import drop_recurring_lines
 from strata.llm.mixing import mix_sources
-from strata.llm.near_copies import Similarity, near_copy_components, one_of_each
+from strata.llm.near_copies import Similarity, block_links, near_copy_components, one_of_each
 from strata.llm.neighbours import fit_hashes, nearest_neighbours
 from strata.llm.pieces import PieceEncoder
 from strata.llm.quality import fit_quality_model, score_quality
@@ -84,6 +85,22 @@ def test_near_copies_match_all_pairs(spark):
     assert sorted(map(tuple, found)) == [(i, len(s), c) for i, (s, c) in enumerate(zip(sets, least, strict=True))]
 
 
+@pytest.mark.parametrize("two_sided", [False, True])
+def test_a_block_of_long_texts_needs_little_memory_beside_its_sets(two_sided):
+    rng = np.random.default_rng(5)
+    own = [np.sort(rng.integers(0, 2**64, 6000, dtype=np.uint64)) for _ in range(100)]
+    near = [np.sort(np.concatenate([s[300:], rng.integers(0, 2**64, 300, dtype=np.uint64)])) for s in own]
+    sides = np.repeat([1, 2] if two_sided else [0, 0], 100)
+    tracemalloc.start()
+    try:
+        links = block_links(np.arange(200), sides, own + near, Similarity())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted(links) == [(i, i + 100) for i in range(100)]
+    assert peak < 3 * 200 * 6000 * 8
+
+
 def test_one_of_each_keeps_a_single_repeated_row(spark):
     texts, ids = ["a b c d e f", "a b c d e f", "a b c d e f", "", None], [3, 3, None, 4, 5]
     kept = one_of_each(table(spark, texts, ids))
